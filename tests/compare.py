@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import pandas as pd
@@ -14,6 +15,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.date()
     if isinstance(v, dt.datetime):
