@@ -13,6 +13,7 @@ that table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -189,6 +190,7 @@ def fact_sales(sales: DataFrame, employees: DataFrame, shippers: DataFrame) -> D
     )
 
 
+ORDER_ATTRIBUTE_COLUMNS = ("employee_first_name", "employee_last_name", "employee_title", "shipper_name")
 ORDER_FACT_COLUMNS = (
     "order_id",
     "customer_id",
@@ -199,10 +201,6 @@ ORDER_FACT_COLUMNS = (
     "shipped_date",
     "shipped_on_time_flag",
     "shipping_delay_days",
-    "employee_first_name",
-    "employee_last_name",
-    "employee_title",
-    "shipper_name",
     "lines",
     "quantity",
     "gross_sales",
@@ -225,7 +223,7 @@ def order_lines_summary(details: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders(orders: DataFrame, details: DataFrame, employees: DataFrame, shippers: DataFrame) -> DataFrame:
+def fact_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Order-level fact: one row per cleaned header row that has at least one
     cleaned line, carrying the sums of its lines. Summing any line measure over
     this table equals summing it over ``fact_sales`` (a header present twice
@@ -242,12 +240,17 @@ def fact_orders(orders: DataFrame, details: DataFrame, employees: DataFrame, shi
         "shipped_date",
         *[c.alias(n) for n, c in status.items()],
     )
+    return order_lines_summary(details).join(header, "order_id", "inner").select(*ORDER_FACT_COLUMNS)
+
+
+def with_order_attributes(order_fact: DataFrame, employees: DataFrame, shippers: DataFrame) -> DataFrame:
+    """The order-level fact with its employee's name and title and its shipper's
+    name (null when unknown; the row stays). Employee and shipper ids are unique,
+    so the left joins never multiply rows."""
     return (
-        order_lines_summary(details)
-        .join(header, "order_id", "inner")
-        .join(_employee_attrs(employees), "employee_id", "left")
-        .join(_shipper_attrs(shippers), "shipper_id", "left")
-        .select(*ORDER_FACT_COLUMNS)
+        order_fact.join(_employee_attrs(employees), "employee_id", "left")
+        .join(_shipper_attrs(shippers).drop("shipper_phone"), "shipper_id", "left")
+        .select(*ORDER_FACT_COLUMNS, *ORDER_ATTRIBUTE_COLUMNS)
     )
 
 
@@ -255,7 +258,7 @@ def fact_orders(orders: DataFrame, details: DataFrame, employees: DataFrame, shi
 class Star:
     """The star schema over a set of source (or raw) tables, built lazily."""
 
-    sources: dict[str, DataFrame]
+    sources: Mapping[str, DataFrame]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.sources[name]
@@ -280,7 +283,12 @@ class Star:
     @cached_property
     def orders(self) -> DataFrame:
         """The order-level fact (``fact_orders``)."""
-        return fact_orders(self.orders_clean, self.order_details_clean, self["employees"], self["shippers"])
+        return fact_orders(self.orders_clean, self.order_details_clean)
+
+    @cached_property
+    def orders_attributed(self) -> DataFrame:
+        """The order-level fact with employee and shipper attributes."""
+        return with_order_attributes(self.orders, self["employees"], self["shippers"])
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -121,3 +121,21 @@ SELECT order_id, product_id, unit_price, quantity, discount, customer_id, employ
        shipping_delay_days, CAST(shipping_delay_days <= 0 AS INTEGER) AS shipped_on_time_flag
 FROM j
 """
+
+# Row counts of the eleven source tables, as the raw landing reports them.
+RAW_INGEST_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in (
+        "categories",
+        "products",
+        "suppliers",
+        "employees",
+        "sales_regions",
+        "territories",
+        "employee_territories",
+        "shippers",
+        "customers",
+        "order_headers",
+        "order_details",
+    )
+)

@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from orderscope.operators.star import Star
-from orderscope.sources.tables import read_sources
+from orderscope.sources.tables import LazySources
 
 
 def load_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Star:
-    """The star schema over the source exports in ``source_dir``, built lazily."""
-    return Star(read_sources(spark, source_dir, fmt=fmt))
+    """The star schema over the source exports in ``source_dir``, built lazily;
+    only the tables a query touches are read."""
+    return Star(LazySources(spark, source_dir, fmt))

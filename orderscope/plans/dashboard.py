@@ -86,7 +86,7 @@ def delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_by_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.delay_by_shipper(load_star(spark, source_dir).orders)
+    return m.delay_by_shipper(load_star(spark, source_dir).orders_attributed)
 
 
 def revenue_by_delay_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,11 +94,11 @@ def revenue_by_delay_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.seller_revenue_history(load_star(spark, source_dir).orders)
+    return m.seller_revenue_history(load_star(spark, source_dir).orders_attributed)
 
 
 def revenue_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
-    return m.revenue_by_seller(load_star(spark, source_dir).orders)
+    return m.revenue_by_seller(load_star(spark, source_dir).orders_attributed)
 
 
 def customer_card(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def inactivity_histogram(spark: SparkSession, source_dir: str, bins: int = 40) -
 
 
 def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.salesperson_performance(load_star(spark, source_dir).orders)
+    return r.salesperson_performance(load_star(spark, source_dir).orders_attributed)
 
 
 def logistics_line_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,12 +70,13 @@ def sla_status(spark: SparkSession, source_dir: str, target: float = 95.0) -> Da
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = load_star(spark, source_dir).orders
+    star = load_star(spark, source_dir)
+    orders = star.orders
     return r.executive_summary(
         r.executive_kpis(orders),
         r.product_mix_kpis(orders),
         r.churn_kpis(r.customer_recency(orders)),
-        r.salesperson_performance(orders),
+        r.salesperson_performance(star.orders_attributed),
         r.logistics_line_kpis(orders),
     )
 
@@ -86,7 +87,7 @@ def top_products(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame
 
 
 def top_salespersons(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return r.top_salespersons(r.salesperson_performance(load_star(spark, source_dir).orders), k)
+    return r.top_salespersons(r.salesperson_performance(load_star(spark, source_dir).orders_attributed), k)
 
 
 def revenue_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def revenue_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.revenue_leaders(
         r.revenue_by_category(star.lines, star.dim_product),
         r.revenue_by_product_name(star.lines, star.dim_product),
-        r.salesperson_performance(star.orders),
+        r.salesperson_performance(star.orders_attributed),
         r.executive_kpis(star.orders),
     )
 

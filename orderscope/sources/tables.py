@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +56,26 @@ def read_csv_sources(
     spark: SparkSession, source_dir: str, tables: Iterable[str] = SOURCE_TABLES, sep: str = ";"
 ) -> dict[str, DataFrame]:
     return {name: read_csv_source(spark, source_dir, name, sep) for name in tables}
+
+
+class LazySources(Mapping):
+    """Source tables of one folder, each read on first access and then reused,
+    so a query touches only the files it needs."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", tables: Iterable[str] = SOURCE_TABLES):
+        self._spark, self._dir, self._fmt = spark, source_dir, fmt
+        self._names = tuple(tables)
+        self._cache: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._cache:
+            self._cache[name] = read_source(self._spark, self._dir, name, self._fmt)
+        return self._cache[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
