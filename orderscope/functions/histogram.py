@@ -38,8 +38,8 @@ def equal_width_histogram(
     up = F.when((F.col("b") < bins) & (F.col("v") >= start(F.col("b") + 1)), F.col("b") + 1).otherwise(F.col("b"))
     counted = (
         v.withColumn("b", F.when(single, F.lit(1)).otherwise(guess))
-        .withColumn("b", down)
-        .withColumn("b", up)
+        .withColumn("b", F.when(single, F.lit(1)).otherwise(down))
+        .withColumn("b", F.when(single, F.lit(1)).otherwise(up))
         .groupBy(F.col("b").alias("bin"))
         .agg(F.sum("w").alias(count_name))
     )
