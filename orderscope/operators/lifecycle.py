@@ -88,19 +88,18 @@ def _series(months: DataFrame, counts: DataFrame, name: str) -> DataFrame:
 
 
 def customer_profile(orders: DataFrame, asof: Column) -> DataFrame:
-    """Per customer: first and last dated purchase and whether it bought in
-    ``asof``'s month and in the month before."""
+    """Per customer: first and last dated purchase, whether it bought in
+    ``asof``'s month and in the month before, and ``asof`` itself. The anchor
+    is attached to the rows once, so the plan holds a single subquery for it."""
+    rows = purchases(orders).select("customer", "order_date", asof.alias("asof"))
     m = month_index(F.col("order_date"))
-    m_asof = month_index(asof)
-    return (
-        purchases(orders)
-        .groupBy("customer")
-        .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.bool_or(F.coalesce(m == m_asof, F.lit(False))).alias("in_month"),
-            F.bool_or(F.coalesce(m == m_asof - 1, F.lit(False))).alias("in_prior_month"),
-        )
+    m_asof = month_index(F.col("asof"))
+    return rows.groupBy("customer").agg(
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+        F.bool_or(F.coalesce(m == m_asof, F.lit(False))).alias("in_month"),
+        F.bool_or(F.coalesce(m == m_asof - 1, F.lit(False))).alias("in_prior_month"),
+        F.max("asof").alias("asof"),
     )
 
 
@@ -115,7 +114,9 @@ def at_risk(last_order: Column, asof: Column) -> Column:
     return (days > AT_RISK_MIN_DAYS) & (days <= AT_RISK_MAX_DAYS)
 
 
-def _card_columns(asof: Column, risk_filter: Column | None = None) -> list[Column]:
+def _card_columns(risk_filter: Column | None = None) -> list[Column]:
+    """Card counts over a customer profile that carries ``asof`` as a column."""
+    asof = F.col("asof")
     new_from = F.trunc(F.add_months(asof, -12), "month")
     risk = at_risk(F.col("last_order"), asof)
     if risk_filter is not None:
@@ -136,16 +137,15 @@ def customer_card(orders: DataFrame) -> DataFrame:
     """Active (last six months), new (first order from the first day of asof's
     month a year earlier), at risk (last order 91-180 days before asof) and
     month-over-month retention, all anchored on asof."""
-    asof = as_of(orders)
-    return customer_profile(orders, asof).agg(*_card_columns(asof))
+    return customer_profile(orders, as_of(orders)).agg(*_card_columns())
 
 
 def active_customers(orders: DataFrame) -> Column:
     """Customers active in the six months ending at asof, as a scalar."""
-    asof = as_of(orders)
+    rows = purchases(orders).select("customer", "order_date", as_of(orders).alias("asof"))
+    asof = F.col("asof")
     return (
-        purchases(orders)
-        .where((F.col("order_date") > active_since(asof)) & (F.col("order_date") <= asof))
+        rows.where((F.col("order_date") > active_since(asof)) & (F.col("order_date") <= asof))
         .agg(F.count_distinct("customer"))
         .scalar()
     )
@@ -168,18 +168,20 @@ def date_sliced_customer_card(orders: DataFrame, lo, hi) -> DataFrame:
     the slice; at risk keeps customers with a sliced line, judged on their
     last order over all lines; retention is anchored on the latest sliced
     order date and counts purchases over all lines."""
-    asof = as_of(orders)
     in_slice = F.col("order_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-    r = orders.where(in_slice).agg(F.max("order_date")).scalar()
+    anchor = orders.where(in_slice).agg(F.max("order_date")).scalar()
+    rows = purchases(orders).select("customer", "order_date", as_of(orders).alias("asof"), anchor.alias("r"))
     m = month_index(F.col("order_date"))
-    profile = purchases(orders).groupBy("customer").agg(
+    m_r = month_index(F.col("r"))
+    profile = rows.groupBy("customer").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.bool_or(F.coalesce(in_slice, F.lit(False))).alias("sliced"),
-        F.bool_or(F.coalesce(m == month_index(r), F.lit(False))).alias("in_month"),
-        F.bool_or(F.coalesce(m == month_index(r) - 1, F.lit(False))).alias("in_prior_month"),
+        F.bool_or(F.coalesce(m == m_r, F.lit(False))).alias("in_month"),
+        F.bool_or(F.coalesce(m == m_r - 1, F.lit(False))).alias("in_prior_month"),
+        F.max("asof").alias("asof"),
     )
-    return profile.agg(*_card_columns(asof, F.col("sliced"))).select(
+    return profile.agg(*_card_columns(F.col("sliced"))).select(
         "active_customers", "new_customers", "at_risk_customers", "retention_rate"
     )
 
@@ -203,9 +205,13 @@ def _band_counts(per_customer: DataFrame, value: Column, bands) -> DataFrame:
 
 def customers_by_inactivity_band(orders: DataFrame) -> DataFrame:
     """Customers by days from their last order to asof (999 without a dated order)."""
-    asof = as_of(orders)
-    per_customer = purchases(orders).groupBy("customer").agg(F.max("order_date").alias("last_order"))
-    days = F.coalesce(F.datediff(asof, F.col("last_order")), F.lit(NO_ORDER_DAYS))
+    per_customer = (
+        purchases(orders)
+        .groupBy("customer")
+        .agg(F.max("order_date").alias("last_order"))
+        .select("last_order", as_of(orders).alias("asof"))
+    )
+    days = F.coalesce(F.datediff(F.col("asof"), F.col("last_order")), F.lit(NO_ORDER_DAYS))
     return _band_counts(per_customer, days, INACTIVITY_BANDS)
 
 

@@ -26,23 +26,29 @@ def latest_order_date(orders: DataFrame) -> Column:
     return orders.agg(F.max("order_date")).scalar()
 
 
+def _kpi_aggregates() -> dict[str, Column]:
+    return {
+        "net_revenue": F.sum("net_sales"),
+        "gross_revenue": F.sum("gross_sales"),
+        "orders": F.count_distinct("order_id"),
+        "customers": F.count_distinct("customer_id"),
+    }
+
+
+def _kpi_finals() -> dict[str, Column]:
+    return {
+        "net_revenue": F.col("net_revenue"),
+        "gross_revenue": F.col("gross_revenue"),
+        "orders": F.col("orders"),
+        "avg_order_value": F.when(F.col("orders") == 0, F.lit(0.0)).otherwise(F.col("net_revenue") / F.col("orders")),
+        "customers": F.col("customers"),
+    }
+
+
 def executive_kpis(orders: DataFrame) -> DataFrame:
     """Net and gross revenue, distinct orders, average order value (0 without
     orders) and all-time distinct customer ids."""
-    return orders.agg(
-        F.sum("net_sales").alias("net_revenue"),
-        F.sum("gross_sales").alias("gross_revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-    ).select(
-        "net_revenue",
-        "gross_revenue",
-        "orders",
-        F.when(F.col("orders") == 0, F.lit(0.0))
-        .otherwise(F.col("net_revenue") / F.col("orders"))
-        .alias("avg_order_value"),
-        "customers",
-    )
+    return _aggregate(orders, _kpi_aggregates(), _kpi_finals())
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -72,13 +78,26 @@ def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _mix_aggregates() -> dict[str, Column]:
+    return {
+        "items_sold": F.sum("quantity"),
+        "total_discount": F.sum("discount_value"),
+        "net_revenue": F.sum("net_sales"),
+        "customers": F.count_distinct("customer_id"),
+    }
+
+
+def _mix_finals() -> dict[str, Column]:
+    return {
+        "items_sold": F.col("items_sold").cast("long"),
+        "total_discount": F.col("total_discount"),
+        "revenue_per_customer": _ratio(F.col("net_revenue"), F.col("customers")),
+    }
+
+
 def product_mix_kpis(orders: DataFrame) -> DataFrame:
     """Items sold, total discount value and net revenue per distinct customer id."""
-    return orders.agg(
-        F.sum("quantity").cast("long").alias("items_sold"),
-        F.sum("discount_value").alias("total_discount"),
-        _ratio(F.sum("net_sales"), F.count_distinct("customer_id")).alias("revenue_per_customer"),
-    )
+    return _aggregate(orders, _mix_aggregates(), _mix_finals())
 
 
 def order_discount_profile(orders: DataFrame) -> DataFrame:
@@ -157,23 +176,35 @@ def salesperson_performance(orders: DataFrame) -> DataFrame:
     )
 
 
+def _line_logistics_aggregates() -> dict[str, Column]:
+    delay = F.col("shipping_delay_days")
+    lines = F.col("lines")
+    return {
+        "on_time_lines": F.sum(F.when(F.col("shipped_on_time_flag"), lines).otherwise(0)),
+        "all_lines": F.sum(lines),
+        "delay_sum": F.sum(delay * lines),
+        "delay_lines": F.sum(F.when(delay.isNotNull(), lines)),
+        "delayed": F.sum(F.when(delay > 0, F.col("net_sales"))),
+    }
+
+
+def _aggregate(df: DataFrame, aggregates: dict[str, Column], finals: dict[str, Column]) -> DataFrame:
+    return df.agg(*[c.alias(n) for n, c in aggregates.items()]).select([c.alias(n) for n, c in finals.items()])
+
+
+def _line_logistics_finals() -> dict[str, Column]:
+    return {
+        "on_time_lines": F.coalesce(F.col("on_time_lines"), F.lit(0)).cast("long"),
+        "on_time_pct": F.coalesce(F.col("on_time_lines") * 100.0 / F.col("all_lines"), F.lit(0.0)),
+        "avg_delay": F.col("delay_sum") / F.col("delay_lines"),
+        "delayed_revenue": F.coalesce(F.col("delayed"), F.lit(0.0)),
+    }
+
+
 def logistics_line_kpis(orders: DataFrame) -> DataFrame:
     """On-time lines and their share of all lines, mean signed delay, and revenue
     of lines shipped after the due date."""
-    delay = F.col("shipping_delay_days")
-    lines = F.col("lines")
-    return orders.agg(
-        F.sum(F.when(F.col("shipped_on_time_flag"), lines).otherwise(0)).alias("on_time_lines"),
-        F.sum(lines).alias("all_lines"),
-        F.sum(delay * lines).alias("delay_sum"),
-        F.sum(F.when(delay.isNotNull(), lines)).alias("delay_lines"),
-        F.sum(F.when(delay > 0, F.col("net_sales"))).alias("delayed"),
-    ).select(
-        F.coalesce(F.col("on_time_lines"), F.lit(0)).cast("long").alias("on_time_lines"),
-        F.coalesce(F.col("on_time_lines") * 100.0 / F.col("all_lines"), F.lit(0.0)).alias("on_time_pct"),
-        (F.col("delay_sum") / F.col("delay_lines")).alias("avg_delay"),
-        F.coalesce(F.col("delayed"), F.lit(0.0)).alias("delayed_revenue"),
-    )
+    return _aggregate(orders, _line_logistics_aggregates(), _line_logistics_finals())
 
 
 def early_late_averages(orders: DataFrame) -> DataFrame:
@@ -268,32 +299,40 @@ def revenue_labels(monthly: DataFrame, symbol: str = "R$") -> DataFrame:
     return monthly.select("month", "revenue", money_label("revenue", symbol).alias("label"))
 
 
-def executive_summary(
-    kpis: DataFrame, mix: DataFrame, churn: DataFrame, performance: DataFrame, logistics: DataFrame
-) -> DataFrame:
-    """Fifteen headline values in one row. Each input is a one-row aggregate
-    attached as a scalar subquery; the optimizer merges subqueries over the same
-    aggregate, so each source is computed once."""
+SUMMARY_COLUMNS = (
+    "net_revenue",
+    "orders",
+    "avg_order_value",
+    "customers",
+    "items_sold",
+    "total_discount",
+    "revenue_per_customer",
+    "retention_rate_pct",
+    "at_risk_customers",
+    "new_customers",
+    "top_salesperson",
+    "active_salespersons",
+    "on_time_pct",
+    "avg_delay",
+    "delayed_revenue",
+)
+
+
+def executive_summary(orders: DataFrame, churn: DataFrame, performance: DataFrame) -> DataFrame:
+    """Fifteen headline values in one row. Revenue, mix and delivery figures are
+    one aggregate pass over the order-level fact, with the same expressions as
+    their own queries; churn and sales-force figures come from their one-row
+    aggregates as scalar subqueries, which the optimizer merges per source."""
+    aggregates = {**_kpi_aggregates(), **_mix_aggregates(), **_line_logistics_aggregates()}
+    finals = {**_kpi_finals(), **_mix_finals(), **_line_logistics_finals()}
     top = top_by(performance, "revenue", "salesperson", 1).select("salesperson").scalar()
     active = performance.agg(F.count(F.lit(1))).scalar()
-
-    def one(df: DataFrame, col: str) -> Column:
-        return df.select(col).scalar().alias(col)
-
-    return kpis.select(
-        "net_revenue",
-        "orders",
-        "avg_order_value",
-        "customers",
-        one(mix, "items_sold"),
-        one(mix, "total_discount"),
-        one(mix, "revenue_per_customer"),
-        one(churn, "retention_rate_pct"),
-        one(churn, "at_risk_customers"),
-        one(churn, "new_customers"),
-        top.alias("top_salesperson"),
-        active.alias("active_salespersons"),
-        one(logistics, "on_time_pct"),
-        one(logistics, "avg_delay"),
-        one(logistics, "delayed_revenue"),
-    )
+    extra = {
+        "retention_rate_pct": churn.select("retention_rate_pct").scalar(),
+        "at_risk_customers": churn.select("at_risk_customers").scalar(),
+        "new_customers": churn.select("new_customers").scalar(),
+        "top_salesperson": top,
+        "active_salespersons": active,
+    }
+    columns = {**finals, **extra}
+    return _aggregate(orders, aggregates, {c: columns[c] for c in SUMMARY_COLUMNS})

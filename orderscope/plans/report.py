@@ -73,11 +73,7 @@ def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     star = load_star(spark, source_dir)
     orders = star.orders
     return r.executive_summary(
-        r.executive_kpis(orders),
-        r.product_mix_kpis(orders),
-        r.churn_kpis(r.customer_recency(orders)),
-        r.salesperson_performance(star.orders_attributed),
-        r.logistics_line_kpis(orders),
+        orders, r.churn_kpis(r.customer_recency(orders)), r.salesperson_performance(star.orders_attributed)
     )
 
 

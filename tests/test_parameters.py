@@ -168,3 +168,18 @@ def test_histogram_edges(spark):
     spread = spark.createDataFrame([(v,) for v in [0, 1, 2, 3, 10]], "x int")
     counts = {r["bin"]: r["n"] for r in equal_width_histogram(spread, "x", 4, "n").collect()}
     assert counts == {1: 3, 2: 1, 3: 0, 4: 1}
+
+
+def test_date_parsing_is_strict(spark):
+    # Made-up date texts, valid and malformed.
+    texts = {
+        "2024-01-05": dt.date(2024, 1, 5), "2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None,
+        "2023-02-30": None, "2021/03/05": None, "2021-3-5": None, "0000-00-00": None, " 2024-01-05": None,
+        "2024-01-05 ": None, "2024-01-5 ": None, "N/A": None, "05.11.2022": None, "2020-13-01": None,
+        "2024-01-0a": None, "2024-01-05T1": None, None: None,
+    }
+    from orderscope.functions.dates import parse_date
+
+    df = spark.createDataFrame([(k,) for k in texts], "s string")
+    got = {row["s"]: row["d"] for row in df.select("s", parse_date("s").alias("d")).collect()}
+    assert got == texts
