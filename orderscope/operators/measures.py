@@ -85,7 +85,7 @@ def logistics_measures(df: DataFrame, delay_filter: Column | None = None) -> lis
 def _drill(
     df: DataFrame,
     levels: Sequence[tuple[str, Sequence[str]]],
-    shown: dict[str, Column],
+    shown: dict[str, Column] | None,
     keys: dict[str, Column],
     aggs: Sequence[Column],
 ) -> DataFrame:
@@ -93,35 +93,51 @@ def _drill(
 
     ``levels`` lists (level name, key names) from the top; ``keys`` gives each
     key's grouping expression and ``shown`` the displayed spelling, taken as the
-    smallest spelling within the group. Keys not in a level are null there."""
+    smallest spelling within the group (``None`` shows the keys themselves).
+    Keys not in a level are null there.
+
+    The measures aggregate with fixed-width buffers only, so Spark keeps them in
+    hash aggregation; spellings are reduced separately over the small table of
+    distinct (key, spelling) combinations and joined back per group."""
     key_names = list(keys)
+    key_cols = [f"_k_{k}" for k in key_names]
     prepared = df.select(
         *[keys[k].alias(f"_k_{k}") for k in key_names],
-        *[shown[k].alias(f"_s_{k}") for k in key_names],
+        *([shown[k].alias(f"_s_{k}") for k in key_names] if shown is not None else []),
         "*",
     )
     sets = [[F.col(f"_k_{k}") for k in level_keys] for _, level_keys in levels]
-    grouped = prepared.groupingSets(sets, *[F.col(f"_k_{k}") for k in key_names]).agg(
-        F.grouping_id().alias("_gid"), *[F.min(f"_s_{k}").alias(k) for k in key_names], *aggs
+    grouped = prepared.groupingSets(sets, *[F.col(c) for c in key_cols]).agg(
+        F.grouping_id().alias("_gid"), *aggs
     )
+    if shown is None:
+        joined = grouped.select("*", *[F.col(f"_k_{k}").alias(k) for k in key_names])
+    else:
+        spellings = prepared.select(*key_cols, *[f"_s_{k}" for k in key_names]).distinct()
+        names = spellings.groupingSets(sets, *[F.col(c) for c in key_cols]).agg(
+            F.grouping_id().alias("_gid"), *[F.min(f"_s_{k}").alias(k) for k in key_names]
+        )
+        g, n = grouped.alias("g"), names.alias("n")
+        cond = [F.col(f"g.{c}").eqNullSafe(F.col(f"n.{c}")) for c in key_cols + ["_gid"]]
+        joined = g.join(n, cond, "inner").select("g.*", *[F.col(f"n.{k}").alias(k) for k in key_names])
     # grouping_id sets a bit for each key absent from the grouping set.
     level_of = None
     for name, level_keys in levels:
         gid = sum(1 << (len(key_names) - 1 - i) for i, k in enumerate(key_names) if k not in level_keys)
         cond = F.col("_gid") == gid
         level_of = F.when(cond, F.lit(name)) if level_of is None else level_of.when(cond, F.lit(name))
-    out = grouped.withColumn("level", level_of)
+    out = joined.withColumn("level", level_of)
     for name, level_keys in levels:
         for k in key_names:
             if k not in level_keys:
                 out = out.withColumn(k, F.when(F.col("level") == name, F.lit(None)).otherwise(F.col(k)))
-    return out.drop("_gid")
+    return out.drop("_gid", *key_cols)
 
 
 def _period_levels(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
     d = F.col("order_date")
     keys = {"year": F.year(d), "year_month": year_month(d)}
-    return _drill(df, [("year", ["year"]), ("year_month", ["year", "year_month"])], keys, keys, aggs)
+    return _drill(df, [("year", ["year"]), ("year_month", ["year", "year_month"])], None, keys, aggs)
 
 
 def metric_by_period(orders: DataFrame, metric: str = "net_revenue") -> DataFrame:
@@ -257,11 +273,10 @@ def revenue_by_delay_days(orders: DataFrame) -> DataFrame:
 
 def seller_revenue_history(orders: DataFrame) -> DataFrame:
     """Net revenue per order month and employee last name (namesakes merge)."""
-    return (
-        orders.groupBy(year_month("order_date").alias("year_month"), loose_key("employee_last_name").alias("_k"))
-        .agg(F.min("employee_last_name").alias("employee_last_name"), net_revenue().alias("net_revenue"))
-        .drop("_k")
-    )
+    keys = {"year_month": year_month("order_date"), "employee_last_name": loose_key("employee_last_name")}
+    shown = {"year_month": year_month("order_date"), "employee_last_name": F.col("employee_last_name")}
+    out = _drill(orders, [("month", ["year_month", "employee_last_name"])], shown, keys, [net_revenue().alias("net_revenue")])
+    return out.select("year_month", "employee_last_name", "net_revenue")
 
 
 def revenue_by_seller(orders: DataFrame) -> DataFrame:
