@@ -31,6 +31,13 @@ def parse_date(col: Column | str) -> Column:
     return F.when(layout, text.try_cast("date"))
 
 
+def coerce_dates(df, cols):
+    """``df`` with each listed column that exists parsed as a date (bad values
+    become null); listed columns that are absent are ignored."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: parse_date(c) for c in present}) if present else df
+
+
 def date_key(col: Column | str) -> Column:
     """Integer key yyyymmdd of a date, null for a null date."""
     c = F.col(col) if isinstance(col, str) else col

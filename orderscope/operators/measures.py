@@ -224,15 +224,19 @@ def sales_metric_selector(orders: DataFrame, metrics: Sequence[str] = ("net_reve
     ).select("year_month", "metric", F.col("position").cast("int"), F.col("value").cast("double"))
 
 
-def overview_card(orders: DataFrame, active_customers: Column) -> DataFrame:
-    """Gross and net revenue, orders, average order value and the given active
-    customer count (a scalar over all lines)."""
-    return orders.agg(
+def overview_card(orders: DataFrame, asof: Column, active_months: int = 6) -> DataFrame:
+    """Gross and net revenue, orders, average order value and the customers who
+    bought in the ``active_months`` calendar months ending at ``asof`` (a
+    scalar, attached to the rows once), all in one aggregate pass."""
+    rows = orders.select("order_id", "customer_id", "order_date", "gross_sales", "net_sales", asof.alias("asof"))
+    active = (F.col("order_date") > F.add_months(F.col("asof"), -active_months)) & (F.col("order_date") <= F.col("asof"))
+    return rows.agg(
         gross_revenue().alias("gross_revenue"),
         net_revenue().alias("net_revenue"),
         order_count().alias("orders"),
         avg_order_value().alias("avg_order_value"),
-    ).select("gross_revenue", "net_revenue", "orders", "avg_order_value", active_customers.alias("active_customers"))
+        F.count_distinct(F.when(active, loose_key("customer_id"))).alias("active_customers"),
+    )
 
 
 def logistics_card(orders: DataFrame) -> DataFrame:

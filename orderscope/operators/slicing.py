@@ -11,6 +11,7 @@ selects blanks. Territory slicers live with territory attribution.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.dates import year_month
 from orderscope.functions.keys import exact_in, loose_in, loose_key
 from orderscope.operators.measures import customer_lookup, logistics_measures
+from orderscope.operators.territory import slice_territory
 
 CUSTOMER_ATTRS = ("company_name", "region", "country")
 PRODUCT_ATTRS = ("category_name", "product_name")
@@ -129,3 +131,57 @@ def flag_sliced_logistics(
     return base.agg(*logistics_measures(base, delay_filter=flag_ok)).select(
         "on_time_orders", "late_orders", "on_time_rate", "avg_late_delay", "revenue_impacted"
     )
+
+
+FACT_SLICERS = ("discount", "shipper_name", "shipping_delay_days")
+
+
+@dataclass(frozen=True)
+class Slice:
+    """A dashboard filter context: calendar slicers, the on-time flag slicer,
+    other fact slicers, dimension slicers and territory slicers, kept apart so
+    a measure can drop a part (customer measures drop the calendar; delivery
+    counts drop the flag).
+
+    ``dimensions`` maps customer, product or employee attributes to value sets
+    (loose comparison); ``facts`` maps discount, shipper_name or
+    shipping_delay_days to value sets (exact). ``None`` selects blanks."""
+
+    date_range: tuple | None = None
+    calendar_nodes: tuple = ()
+    flags: tuple | None = None
+    facts: Mapping[str, Sequence] = field(default_factory=dict)
+    dimensions: Mapping[str, Sequence[str | None]] = field(default_factory=dict)
+    regions: tuple = ()
+    territories: tuple = ()
+
+    def without_calendar(self) -> Slice:
+        return replace(self, date_range=None, calendar_nodes=())
+
+    def without_flags(self) -> Slice:
+        return replace(self, flags=None)
+
+    def calendar_predicate(self) -> Column:
+        cond = F.lit(True)
+        if self.date_range is not None:
+            cond = cond & F.coalesce(in_date_range(*self.date_range), F.lit(False))
+        if self.calendar_nodes:
+            cond = cond & in_calendar_nodes(self.calendar_nodes)
+        return cond
+
+    def apply(self, lines: DataFrame, star) -> DataFrame:
+        """The line-level fact narrowed by every part of the slice. ``star``
+        supplies the customer, product, territory and bridge tables."""
+        unknown = set(self.facts) - set(FACT_SLICERS)
+        if unknown:
+            raise ValueError(f"unknown fact slicers: {sorted(unknown)}")
+        out = lines.where(self.calendar_predicate())
+        for col, values in self.facts.items():
+            out = out.where(exact_in(F.col(col), list(values)))
+        if self.flags is not None:
+            out = out.where(exact_in(F.col("shipped_on_time_flag"), list(self.flags)))
+        if self.dimensions:
+            out = slice_dimensions(out, star.dim_customer, star.dim_product, self.dimensions).select(*lines.columns)
+        if self.regions or self.territories:
+            out = slice_territory(out, star.dim_territory, star.bridge, self.regions, self.territories)
+        return out

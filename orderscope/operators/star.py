@@ -13,7 +13,7 @@ that table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.amounts import shipping_status
 from orderscope.functions.dates import date_key, year_month
+from orderscope.functions.keys import loose_key
 from orderscope.operators.clean import order_details_clean, orders_clean, sales_line
 
 FACT_COLUMNS = (
@@ -254,6 +255,41 @@ def with_order_attributes(order_fact: DataFrame, employees: DataFrame, shippers:
     )
 
 
+LOOKUPS = {
+    "customer": ("company_name", "contact_name", "contact_title", "city", "region", "country"),
+    "product": ("product_name", "category_name", "category_description", "supplier_id", "list_price", "discontinued"),
+    "employee": ("first_name", "last_name", "title", "city", "region", "country"),
+}
+
+
+def star_lookup(fact: DataFrame, star: "Star", attrs: Sequence[str]) -> DataFrame:
+    """``fact`` with the requested dimension attributes, named ``<dim>_<attr>``
+    from ``"<dim>.<attr>"`` (customer by id ignoring case and trailing spaces,
+    product and employee by id). Only the dimensions asked for are joined;
+    rows without a match stay, with nulls."""
+    wanted: dict[str, list[str]] = {}
+    for a in attrs:
+        dim, _, col = a.partition(".")
+        if dim not in LOOKUPS or col not in LOOKUPS[dim]:
+            raise ValueError(f"unknown attribute {a!r}")
+        wanted.setdefault(dim, []).append(col)
+    out = fact
+    if "customer" in wanted:
+        from orderscope.operators.measures import customer_lookup
+
+        lookup = customer_lookup(star.dim_customer).select(
+            "customer_key", *[F.col(c).alias(f"customer_{c}") for c in wanted["customer"]]
+        )
+        out = out.withColumn("customer_key", loose_key("customer_id")).join(lookup, "customer_key", "left").drop("customer_key")
+    if "product" in wanted:
+        lookup = star.dim_product.select("product_id", *[F.col(c).alias(f"product_{c}") for c in wanted["product"]])
+        out = out.join(lookup, "product_id", "left")
+    if "employee" in wanted:
+        lookup = star.dim_employee.select("employee_id", *[F.col(c).alias(f"employee_{c}") for c in wanted["employee"]])
+        out = out.join(lookup, "employee_id", "left")
+    return out
+
+
 @dataclass(frozen=True)
 class Star:
     """The star schema over a set of source (or raw) tables, built lazily."""

@@ -112,16 +112,17 @@ def territory_performance(orders: DataFrame, territories: DataFrame, bridge: Dat
     )
 
 
-def territory_sliced_sales(
-    orders: DataFrame,
+def slice_territory(
+    fact: DataFrame,
     territories: DataFrame,
     bridge: DataFrame,
     regions: Iterable[str | None] = (),
     descriptions: Iterable[str | None] = (),
 ) -> DataFrame:
-    """Revenue and orders of the employees who cover a chosen territory. A
-    territory is chosen when it matches every non-empty set (OR within a set);
-    each line is kept once however many chosen territories its employee covers."""
+    """Rows of employees covering at least one chosen territory, each row kept
+    once however many chosen territories the employee covers. A territory is
+    chosen when it matches every non-empty set (OR within a set); values
+    compare ignoring case and trailing spaces."""
     regions, descriptions = list(regions), list(descriptions)
     chosen = territories
     if regions:
@@ -129,7 +130,19 @@ def territory_sliced_sales(
     if descriptions:
         chosen = chosen.where(loose_in(F.col("territory_description"), descriptions))
     employees = bridge.join(chosen.select("territory_id"), "territory_id", "left_semi").select("employee_id")
-    kept = orders.join(employees, "employee_id", "left_semi")
+    return fact.join(employees, "employee_id", "left_semi")
+
+
+def territory_sliced_sales(
+    orders: DataFrame,
+    territories: DataFrame,
+    bridge: DataFrame,
+    regions: Iterable[str | None] = (),
+    descriptions: Iterable[str | None] = (),
+) -> DataFrame:
+    """Revenue, distinct orders and average order value of the employees who
+    cover a chosen territory."""
+    kept = slice_territory(orders, territories, bridge, regions, descriptions)
     return kept.agg(
         F.sum("net_sales").alias("net_revenue"),
         F.count_distinct("order_id").alias("orders"),

@@ -21,7 +21,7 @@ DEFAULT_DATE_RANGE = ("2024-07-01", "2024-09-30")
 
 def overview_card(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = load_star(spark, source_dir).orders
-    return m.overview_card(orders, lc.active_customers(orders))
+    return m.overview_card(orders, lc.as_of(orders), lc.ACTIVE_MONTHS)
 
 
 def metric_by_period(spark: SparkSession, source_dir: str, metric: str = "net_revenue") -> DataFrame:

@@ -36,7 +36,7 @@ def test_cleaning_and_join_counts(star):
 
 
 def test_sales_measures(star):
-    card = one(m.overview_card(star.orders, lc.active_customers(star.orders)))
+    card = one(m.overview_card(star.orders, lc.as_of(star.orders)))
     assert card["net_revenue"] == pytest.approx(310)
     assert card["gross_revenue"] == pytest.approx(350)
     assert card["orders"] == 7
