@@ -292,19 +292,27 @@ def star_lookup(fact: DataFrame, star: "Star", attrs: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class Star:
-    """The star schema over a set of source (or raw) tables, built lazily."""
+    """The star schema over a set of source (or raw) tables, built lazily.
+    ``cleaned`` may supply already stored ``orders_clean`` and
+    ``order_details_clean`` tables, which are then used instead of cleaning
+    the order exports again."""
 
     sources: Mapping[str, DataFrame]
+    cleaned: Mapping[str, DataFrame] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.sources[name]
 
     @cached_property
     def orders_clean(self) -> DataFrame:
+        if self.cleaned is not None:
+            return self.cleaned["orders_clean"]
         return orders_clean(self["order_headers"])
 
     @cached_property
     def order_details_clean(self) -> DataFrame:
+        if self.cleaned is not None:
+            return self.cleaned["order_details_clean"]
         return order_details_clean(self["order_details"])
 
     @cached_property

@@ -14,3 +14,18 @@ def load_star(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sta
     """The star schema over the source exports in ``source_dir``, built lazily;
     only the tables a query touches are read."""
     return Star(LazySources(spark, source_dir, fmt))
+
+
+def load_published_star(spark: SparkSession, root: str | None = None) -> Star:
+    """The star schema over the stored layers of a previous refresh: master
+    tables from the raw layer, typed order headers and lines from the cleaned
+    layer, so queries skip re-parsing the exports."""
+    from orderscope.sources.layers import Layer
+
+    raw, cleaned = Layer.at(spark, "raw", root), Layer.at(spark, "cleaned", root)
+    masters = ("categories", "products", "suppliers", "employees", "sales_regions", "territories",
+               "employee_territories", "shippers", "customers")
+    return Star(
+        {name: raw.read(name) for name in masters},
+        {name: cleaned.read(name) for name in ("orders_clean", "order_details_clean")},
+    )
