@@ -139,3 +139,14 @@ RAW_INGEST_COUNTS = "\nUNION ALL\n".join(
         "order_details",
     )
 )
+
+# Row counts of every stored table after a refresh, by layer.
+LAYER_ROW_COUNTS = STAR_CTES + "\nUNION ALL\n".join(
+    [f"SELECT 'raw' AS layer, '{t}' AS table_name, count(*) AS rows FROM {t}" for t in (
+        "categories", "products", "suppliers", "employees", "sales_regions", "territories",
+        "employee_territories", "shippers", "customers", "order_headers", "order_details")]
+    + [f"SELECT 'cleaned', '{t}', count(*) FROM {t}" for t in ("orders_clean", "order_details_clean", "sales_line")]
+    + [f"SELECT 'star', '{t}', count(*) FROM {t}" for t in (
+        "dim_product", "dim_customer", "dim_employee", "dim_territory", "dim_calendar",
+        "bridge_employee_territory", "fact_sales")]
+)
