@@ -321,18 +321,24 @@ SUMMARY_COLUMNS = (
 def executive_summary(orders: DataFrame, churn: DataFrame, performance: DataFrame) -> DataFrame:
     """Fifteen headline values in one row. Revenue, mix and delivery figures are
     one aggregate pass over the order-level fact, with the same expressions as
-    their own queries; churn and sales-force figures come from their one-row
-    aggregates as scalar subqueries, which the optimizer merges per source."""
+    their own queries; churn and sales-force figures each come from their
+    one-row aggregate as a single struct-valued scalar subquery."""
     aggregates = {**_kpi_aggregates(), **_mix_aggregates(), **_line_logistics_aggregates()}
     finals = {**_kpi_finals(), **_mix_finals(), **_line_logistics_finals()}
-    top = top_by(performance, "revenue", "salesperson", 1).select("salesperson").scalar()
-    active = performance.agg(F.count(F.lit(1))).scalar()
+    # The largest revenue wins, ties going to the smallest name: the minimum of
+    # (-revenue, name). Both values come from one aggregate, one subquery.
+    sales_force = performance.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by("salesperson", F.struct((-F.col("revenue")).alias("r"), F.col("salesperson").alias("s"))).alias("top"),
+    )
+    force = sales_force.select(F.struct("n", "top")).scalar()
+    churned = churn.select(F.struct("retention_rate_pct", "at_risk_customers", "new_customers")).scalar()
     extra = {
-        "retention_rate_pct": churn.select("retention_rate_pct").scalar(),
-        "at_risk_customers": churn.select("at_risk_customers").scalar(),
-        "new_customers": churn.select("new_customers").scalar(),
-        "top_salesperson": top,
-        "active_salespersons": active,
+        "retention_rate_pct": churned.getField("retention_rate_pct"),
+        "at_risk_customers": churned.getField("at_risk_customers"),
+        "new_customers": churned.getField("new_customers"),
+        "top_salesperson": force.getField("top"),
+        "active_salespersons": force.getField("n"),
     }
     columns = {**finals, **extra}
     return _aggregate(orders, aggregates, {c: columns[c] for c in SUMMARY_COLUMNS})

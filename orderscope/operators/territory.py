@@ -82,11 +82,12 @@ def revenue_by_territory(orders: DataFrame, territories: DataFrame, bridge: Data
 
 def orders_by_territory(orders: DataFrame, territories: DataFrame, bridge: DataFrame) -> DataFrame:
     """Distinct orders credited to each territory, region and the whole bridge;
-    0 when nothing is credited."""
-    employee_orders = orders.select("employee_id", "order_id").distinct()
+    0 when nothing is credited. The distinct count is planned as an aggregate
+    keyed by (group, order), so a group holding most orders is spread over
+    many tasks."""
     credited = (
         _group_employees(territories, bridge)
-        .join(employee_orders, "employee_id", "inner")
+        .join(orders.select("employee_id", "order_id"), "employee_id", "inner")
         .groupBy(*_GROUP_KEYS)
         .agg(F.count_distinct("order_id").alias("orders"))
     )

@@ -22,6 +22,17 @@ SOURCE_TABLES: tuple[str, ...] = (
 )
 
 
+# Tables that grow with the business; the rest are small master tables.
+GROWING_TABLES: tuple[str, ...] = ("order_details", "order_headers", "customers")
+
+
+def largest_first(names):
+    """Table names with the growing tables first, so concurrent writes start
+    the long jobs before the short ones."""
+    names = list(names)
+    return [n for n in GROWING_TABLES if n in names] + [n for n in names if n not in GROWING_TABLES]
+
+
 def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
