@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the dashboard measures, lifecycle series,
+"""Independent SQL (DuckDB dialect) for the dashboard measures, lifecycle series,
 territory attribution and slicers.
 
-Lifecycle references are the literal set definitions: a correlated count of
+Lifecycle queries are the literal set definitions: a correlated count of
 distinct buyers inside each month's date window, and an explicit "bought
-before but not in" test, with no activity table. Slicer references use the
+before but not in" test, with no activity table. Slicer queries use the
 default selections of the slicer queries."""
 
 from __future__ import annotations

@@ -133,11 +133,16 @@ def _card_columns(risk_filter: Column | None = None) -> list[Column]:
     ]
 
 
-def customer_card(orders: DataFrame) -> DataFrame:
+def customer_card(orders: DataFrame, asof: Column | None = None) -> DataFrame:
     """Active (last six months), new (first order from the first day of asof's
     month a year earlier), at risk (last order 91-180 days before asof) and
-    month-over-month retention, all anchored on asof."""
-    return customer_profile(orders, as_of(orders)).agg(*_card_columns())
+    month-over-month retention, all anchored on asof.
+
+    Under a dashboard slice, pass the sliced fact without its calendar part
+    (``Slice.without_calendar``) and ``asof`` of the unfiltered fact, since
+    the anchor never follows the slicers."""
+    anchor = as_of(orders) if asof is None else asof
+    return customer_profile(orders, anchor).agg(*_card_columns())
 
 
 def active_customers(orders: DataFrame) -> Column:
@@ -203,13 +208,14 @@ def _band_counts(per_customer: DataFrame, value: Column, bands) -> DataFrame:
     )
 
 
-def customers_by_inactivity_band(orders: DataFrame) -> DataFrame:
-    """Customers by days from their last order to asof (999 without a dated order)."""
+def customers_by_inactivity_band(orders: DataFrame, asof: Column | None = None) -> DataFrame:
+    """Customers by days from their last order to asof (999 without a dated
+    order); ``asof`` defaults to the latest order date of ``orders``."""
     per_customer = (
         purchases(orders)
         .groupBy("customer")
         .agg(F.max("order_date").alias("last_order"))
-        .select("last_order", as_of(orders).alias("asof"))
+        .select("last_order", (as_of(orders) if asof is None else asof).alias("asof"))
     )
     days = F.coalesce(F.datediff(F.col("asof"), F.col("last_order")), F.lit(NO_ORDER_DAYS))
     return _band_counts(per_customer, days, INACTIVITY_BANDS)

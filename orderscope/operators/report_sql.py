@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report analyses, written from their
+"""Independent SQL (DuckDB dialect) for the report analyses, written from their
 definitions over the star schema CTEs; the tests compare each report query
 with its constant here."""
 

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the cleaned layer and the star schema.
+"""Independent SQL (DuckDB dialect) for the cleaned layer and the star schema.
 
 Written from the table definitions, independently of the DataFrame code, and
 used by the tests to check it. Each constant is a complete query over the
 source tables registered as views under their own names. ``STAR_CTES`` is the
-shared ``WITH`` prefix the other reference queries build on.
+shared ``WITH`` prefix the other independent queries build on.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """Dashboard measures, lifecycle series, territory attribution and slicers
-against their reference SQL, on the small data set and on the table copy with
+against their independent SQL, on the small data set and on the table copy with
 nulls, repeats and malformed values."""
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("dataset", ["tiny", "odd"])
-@pytest.mark.parametrize("query,reference,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck_cache, request, dataset, query, reference, keys):
+@pytest.mark.parametrize("query,expected_sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_independent_sql(spark, duck_cache, request, dataset, query, expected_sql, keys):
     source_dir = request.getfixturevalue(dataset)
-    assert_same(query(spark, source_dir), duck_cache(source_dir).sql(reference), keys)
+    assert_same(query(spark, source_dir), duck_cache(source_dir).sql(expected_sql), keys)

@@ -70,3 +70,14 @@ def test_slice_parts_compose_and_drop(star):
     assert full.exceptAll(no_flags).count() == 0
     card = m.logistics_card(no_flags).collect()[0]
     assert card["late_orders"] == len({r["order_id"] for r in rows})
+
+
+def test_customer_card_under_a_slice_keeps_the_global_anchor(star):
+    from orderscope.operators import lifecycle as lc
+
+    sliced = Slice(date_range=("2020-01-01", "2020-12-31"), dimensions={"category_name": ["Hot Drinks"]})
+    fact = sliced.without_calendar().apply(star.lines, star)
+    card = lc.customer_card(fact, lc.as_of(star.lines)).collect()[0]
+    own_anchor = lc.customer_card(fact).collect()[0]
+    assert card["active_customers"] <= lc.customer_card(star.lines).collect()[0]["active_customers"]
+    assert set(card.asDict()) == set(own_anchor.asDict())
