@@ -126,19 +126,25 @@ def customer_recency(orders: DataFrame) -> DataFrame:
 
 def churn_kpis(recency: DataFrame, at_risk_days: int = 90) -> DataFrame:
     """Customers at risk (days inactive >= threshold), retention as the share not
-    at risk in percent, and customers new on the latest first-order date."""
-    latest_first = recency.agg(F.max("first_order")).scalar()
-    return recency.agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("days_inactive") >= at_risk_days).alias("at_risk_customers"),
-        F.count_if(F.col("first_order") == latest_first).alias("new_customers"),
+    at risk in percent, and customers new on the latest first-order date.
+
+    One pass: customers are first counted per first-order date (a table the
+    date span bounds), then the latest date's count is picked with ``max_by``,
+    which skips customers without a first order."""
+    per_first = recency.groupBy("first_order").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("days_inactive") >= at_risk_days).alias("risk")
+    )
+    return per_first.agg(
+        F.sum("n").alias("customers"),
+        F.sum("risk").alias("at_risk_customers"),
+        F.max_by("n", "first_order").alias("new_customers"),
     ).select(
-        "customers",
-        "at_risk_customers",
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        F.coalesce(F.col("at_risk_customers"), F.lit(0)).cast("long").alias("at_risk_customers"),
         _ratio((F.col("customers") - F.col("at_risk_customers")) * 100.0, F.col("customers")).alias(
             "retention_rate_pct"
         ),
-        "new_customers",
+        F.coalesce(F.col("new_customers"), F.lit(0)).cast("long").alias("new_customers"),
     )
 
 
