@@ -208,23 +208,43 @@ def _band_counts(per_customer: DataFrame, value: Column, bands) -> DataFrame:
     )
 
 
-def customers_by_inactivity_band(orders: DataFrame, asof: Column | None = None) -> DataFrame:
+def _with_population(per_customer: DataFrame, population: DataFrame | None) -> DataFrame:
+    """Per-customer values for every buyer of ``population`` (customers without
+    rows in the sliced fact get nulls), or for the fact's own buyers."""
+    if population is None:
+        return per_customer
+    buyers = purchases(population).select("customer").distinct()
+    return buyers.join(per_customer, "customer", "left")
+
+
+def customers_by_inactivity_band(
+    orders: DataFrame, asof: Column | None = None, population: DataFrame | None = None
+) -> DataFrame:
     """Customers by days from their last order to asof (999 without a dated
-    order); ``asof`` defaults to the latest order date of ``orders``."""
-    per_customer = (
-        purchases(orders)
-        .groupBy("customer")
-        .agg(F.max("order_date").alias("last_order"))
-        .select("last_order", (as_of(orders) if asof is None else asof).alias("asof"))
-    )
+    order); ``asof`` defaults to the latest order date of ``orders``.
+
+    Under a slicer, pass the sliced fact as ``orders`` and the unsliced fact as
+    ``population``: the dashboard still lists every buyer, and one without a
+    sliced order counts as 999 days, in the last band."""
+    per_customer = _with_population(
+        purchases(orders).groupBy("customer").agg(F.max("order_date").alias("last_order")), population
+    ).select("last_order", (as_of(population if population is not None else orders) if asof is None else asof).alias("asof"))
     days = F.coalesce(F.datediff(F.col("asof"), F.col("last_order")), F.lit(NO_ORDER_DAYS))
     return _band_counts(per_customer, days, INACTIVITY_BANDS)
 
 
-def customers_by_order_band(orders: DataFrame) -> DataFrame:
-    """Customers by their number of distinct orders."""
-    per_customer = purchases(orders).groupBy("customer").agg(F.count_distinct("order_id").alias("n"))
-    return _band_counts(per_customer, F.col("n"), ORDER_BANDS)
+def customers_by_order_band(orders: DataFrame, population: DataFrame | None = None) -> DataFrame:
+    """Customers by their number of distinct orders.
+
+    With ``population`` (see ``customers_by_inactivity_band``), a buyer without
+    a sliced order has a blank count, which the dashboard's band test places in
+    the second band (it fails "= 1" and passes "<= 3")."""
+    per_customer = _with_population(
+        purchases(orders).groupBy("customer").agg(F.count_distinct("order_id").alias("n")), population
+    )
+    n = F.col("n")
+    blank_second = F.when(n.isNull(), F.lit(2)).otherwise(n)
+    return _band_counts(per_customer, blank_second, ORDER_BANDS)
 
 
 def _window_counts(act: DataFrame, months: DataFrame) -> DataFrame:

@@ -116,3 +116,12 @@ def test_lenient_fact_keeps_every_line(star):
     assert lenient.count() == len(fixtures.LINES)
     orphan = [row for row in lenient.collect() if row["order_id"] == 99][0]
     assert orphan["shipping_delay_days"] == 0 and orphan["shipped_on_time_flag"] == 1
+
+
+def test_bands_under_a_product_slicer_keep_every_buyer(star):
+    sliced = star.lines.where("product_id = 1")
+    asof = lc.as_of(star.lines)
+    inactivity = by(lc.customers_by_inactivity_band(sliced, asof, population=star.lines), "band", "customers")
+    assert [inactivity[k] for k in sorted(inactivity)] == [1, 1, 0, 1, 2]
+    orders = by(lc.customers_by_order_band(sliced, population=star.lines), "band", "customers")
+    assert [orders[k] for k in sorted(orders)] == [2, 3, 0, 0, 0]
