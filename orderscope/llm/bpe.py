@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: The pieces inside which byte-level vocabularies merge.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
