@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from orderscope.llm.shared import computed
 
 #: The pieces inside which byte-level vocabularies merge.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -112,13 +113,11 @@ def encoded(df: DataFrame, vocabulary_file: str, text: str = "text", into: str =
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[str | None], bytes]:
         pairs = _loaded(shared.value)
-        for texts in batches:
-            yield pd.Series([pairs.encode(t or "") for t in texts], dtype=object)
+        return lambda t: pairs.encode(t or "")
 
-    return df.withColumn(into, encode(F.col(text)))
+    return computed(df, text, into, pa.binary(), start)
 
 
 def decoded(df: DataFrame, vocabulary_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -126,10 +125,8 @@ def decoded(df: DataFrame, vocabulary_file: str, ids: str = "ids", into: str = "
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[bytes | None], str]:
         pairs = _loaded(shared.value)
-        for packed in batches:
-            yield pd.Series([pairs.decode(p or b"") for p in packed], dtype=object)
+        return lambda packed: pairs.decode(packed or b"")
 
-    return df.withColumn(into, decode(F.col(ids)))
+    return computed(df, ids, into, pa.string(), start)

@@ -11,12 +11,12 @@ reader comments are left out first, by tag or by the words of their class and id
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from orderscope.llm.shared import computed
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Tags inside a line of text: they neither end a block nor count in a path.
@@ -121,10 +121,4 @@ def _section(path: tuple[str, ...]) -> tuple[str, ...]:
 def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in ``into``; null and empty
     pages give an empty text."""
-
-    @F.pandas_udf("string")
-    def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([main_text(h) for h in batch], dtype=object)
-
-    return pages.withColumn(into, extract(F.col(html)))
+    return computed(pages, html, into, pa.string(), lambda: main_text)

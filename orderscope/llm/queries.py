@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import bpe, html_text, mixing, quality, shared, top_k, toxicity, warc
+from orderscope.llm import bpe, html_text, mixing, near_duplicates, quality, shared, top_k, toxicity, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -65,3 +65,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform(
         "embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double")).cast("double"))).alias("vector"))
     return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
