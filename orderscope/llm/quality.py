@@ -16,8 +16,10 @@ from orderscope.llm.shared import SPACE
 
 #: Hashed grams are counted in this many cells, so the model has a fixed size.
 BUCKETS = 1 << 15
+#: Added to every cell's count on both sides.
+PRIOR = 20
 #: Documents whose mean log ratio is lower are rejected.
-THRESHOLD = -0.05
+THRESHOLD = -0.065
 #: The trusted model is counted over at most this many trusted documents.
 TRUSTED_ROWS = 10_000
 
@@ -50,8 +52,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str
 
     ``trusted`` holds keys of trusted documents. The corpus side counts every
     document; the trusted side at most ``trusted_rows`` of them, chosen by hash,
-    which bounds what is broadcast. Add-one smoothing covers unseen cells, and
-    without any trusted document all weights follow from smoothing alone.
+    which bounds what is broadcast. Corpus counts are scaled to the trusted total and
+    both sides get ``PRIOR`` more per cell, so cells with little evidence weigh nothing.
+    Without any trusted document all weights are 0.
     """
     chosen = trusted.select(F.col(key).alias("k")).where("k is not null").distinct() \
         .orderBy(F.xxhash64("k"), "k").limit(trusted_rows).withColumn("trusted", F.lit(1))
@@ -64,7 +67,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str
     model = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "n", "m"))).alias("c"),
                       F.sum("n").alias("all_n"), F.sum("m").alias("all_m"))
     return model.select(F.expr(
-        f"transform(c, x -> float(ln((x.m + 1D) / (all_m + {buckets})) - ln((x.n + 1D) / (all_n + {buckets}))))").alias("weights"))
+        f"transform(c, x -> float(ln((x.m + {PRIOR}D) / (x.n * all_m / greatest(all_n, 1) + {PRIOR}D))))").alias("weights"))
 
 
 def with_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import bpe, html_text, mixing, near_duplicates, quality, shared, top_k, toxicity, warc
+from orderscope.llm import bpe, html_text, mixing, near_duplicates, quality, repeated_text, shared, top_k, toxicity, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -70,3 +70,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    return repeated_text.without_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
