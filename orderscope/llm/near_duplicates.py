@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.shared import SLICE_ROWS, stored
@@ -34,6 +34,8 @@ WORDS, SIMILARITY = 5, 75
 COMMON = 0.002
 #: Partners compared in one tree.
 TREE_SETS = 256
+#: Up to this many ids (16 bytes each) are sent to all executors to pick documents.
+SENT_IDS = 500_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,10 +53,10 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     n = len(h) - words + 1
     if n < 1:
         return np.array([xxhash.xxh3_64_intdigest(h.tobytes())] if len(h) else [], np.uint64)
-    out = np.zeros(n, np.uint64)
-    for i in range(words):
-        out = _mixed(out * _ODD + h[i:i + n])
-    return np.unique(out)
+    out = h[:n].copy()
+    for i in range(1, words):
+        out = out * _ODD + h[i:i + n]
+    return np.unique(_mixed(out))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -67,33 +69,32 @@ def _signature(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
-def set_sizes(docs: DataFrame) -> DataFrame:
-    """Per document ``id``: ``n`` shingles and ``same``, a hash of the whole set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _slices(batches):
-            sets = [shingles(t) for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(_signature, sets), pa.int64())],
-                                             names=["id", "n", "same"])
-
-    return docs.mapInArrow(run, "id long, n long, same long")
-
-
-def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
-    """Sorted hashes of common shingles. Tasks report what is common among their own
-    documents; the order of shingles may be any, so a shingle missed here costs time,
-    not results."""
+def set_facts(docs: DataFrame) -> DataFrame:
+    """Per document ``id``: ``n`` shingles and ``same``, a hash of the whole set. Further
+    rows, without id, hold a ``gram`` that is common among one task's documents and in
+    how many of them it is, ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t) for t in batch.column(1).to_pylist()]
+            ids, texts = (c.to_pylist() for c in batch.columns)
+            sets = [shingles(t) for t in texts]
             found, n = np.unique(np.concatenate([*sets, np.array([], np.uint64)]), return_counts=True)
             often = n >= max(3, COMMON * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["gram", "n"])
+            more = [None] * int(often.sum())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids + more, pa.int64()), pa.array([*map(len, sets), *n[often].tolist()], pa.int64()),
+                pa.array([*map(_signature, sets), *more], pa.int64()),
+                pa.array([None] * len(sets) + found[often].view(np.int64).tolist(), pa.int64())], names=["id", "n", "same", "gram"])
+
+    return docs.mapInArrow(run, "id long, n long, same long, gram long")
 
-    counts = docs.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= max(3, COMMON * n_docs)).select("gram").toPandas()["gram"]
-    return np.sort(often.to_numpy(dtype="int64").view(np.uint64))
+
+def common_shingles(facts: DataFrame, n_docs: int) -> np.ndarray:
+    """Sorted hashes of common shingles. The order of shingles may be any, so one that no
+    task found common costs time, not results."""
+    often = facts.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") >= max(3, COMMON * n_docs)).select("gram").toArrow()["gram"]
+    return np.sort(often.to_numpy().view(np.uint64))
 
 
 def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -146,9 +147,14 @@ def linked(one: np.ndarray, others: list[np.ndarray]) -> list[bool]:
     return out
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (classes ``a``, ``b``) that are similar; ``texts`` has one
-    text per class ``same``."""
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (classes ``a``, ``b``) that are similar. The text of each class
+    is that of its first document."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct().join(classes, "same")
+                    .select(F.col("first").alias("id"), "same"))
+    if needed.count() <= SENT_IDS:
+        needed = F.broadcast(needed)
+    texts = stored(docs.join(needed, "id"))
     degrees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     dealt = pairs.join(degrees, "a").withColumn("tree", F.pmod(F.xxhash64("b"), F.col("trees")).cast("int"))
     text = texts.select(F.col("same").alias("c"), "text")
@@ -186,6 +192,14 @@ def components(edges: DataFrame) -> DataFrame:
         mark = found
 
 
+def _can_reach(met: str, a: str, b: str) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles that share ``met`` of their first ones can be
+    similar. The set whose first shingles end earlier in the common order has met all it
+    shares up to there, so the rest of it bounds what may follow."""
+    after = lambda n: F.ceil(F.lit(SIMILARITY) * F.col(n) / 100) - 1
+    return (F.col(met) + F.greatest(after(a), after(b))) * (100 + SIMILARITY) >= (F.col(a) + F.col(b)) * SIMILARITY
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``: the smallest key that
     links reach, its own included.
@@ -194,19 +208,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     left out; rows that repeat a key get a result each.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    sets = stored(set_sizes(docs))
+    facts = stored(set_facts(docs))
+    sets = facts.where("gram is null").drop("gram")
     classes = stored(sets.where("n > 0").groupBy("same").agg(F.min("id").alias("first")))
-    heads = first_shingles(docs, common_shingles(docs, sets.count())).groupBy("gram", "same", "n").agg(F.lit(1)).select("gram", "same", "n")
+    heads = first_shingles(docs, common_shingles(facts, sets.count()))
     groups = heads.groupBy("gram").agg(F.min("same").alias("hub"), F.max("same").alias("last")).where("hub < last")
-    met = stored(heads.join(groups.select("gram", "hub"), "gram"))
+    met = stored(heads.join(groups.select("gram", "hub"), "gram").distinct())
     sizes = met.select("same", "n").distinct()
-    wide = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
-    stars = met.where("hub <> same").select(F.col("hub").alias("a"), F.col("same").alias("b"), F.col("n").alias("nb")).distinct() \
-        .join(sizes.select(F.col("same").alias("a"), F.col("n").alias("na")), "a").where(wide(F.col("na"), F.col("nb"))).select("a", "b")
+    stars = met.where("hub <> same").groupBy(F.col("hub").alias("a"), F.col("same").alias("b"), F.col("n").alias("nb")).count() \
+        .join(sizes.select(F.col("same").alias("a"), F.col("n").alias("na")), "a").where(_can_reach("count", "na", "nb")) \
+        .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
     stars = stored(stars)
-    members = met.select("same").distinct().join(classes, "same")
-    texts = stored(docs.join(members.select(F.col("first").alias("id"), "same"), "id").groupBy("same").agg(F.min("text").alias("text")))
-    links = stored(verified(stars, texts))
+    links = stored(verified(stars, docs, classes))
     reached = components(links)
     placed = met.select("gram", "same", "n").join(reached.withColumnRenamed("node", "same"), "same", "left") \
         .withColumn("component", F.coalesce("component", "same"))
@@ -214,8 +227,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     rest = stored(placed.join(open_groups, "gram"))
     left, right = (rest.select("gram", *[F.col(c).alias(c + side) for c in ("same", "n", "component")]) for side in "12")
     pairs = left.join(right, "gram").where((F.col("same1") < F.col("same2")) & (F.col("component1") != F.col("component2"))
-                                           & wide(F.col("n1"), F.col("n2"))).select(F.col("same1").alias("a"), F.col("same2").alias("b")).distinct()
-    more = stored(verified(stored(pairs.join(stars, ["a", "b"], "left_anti")), texts))
+                                           & (F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * SIMILARITY)) \
+        .groupBy(F.col("same1").alias("a"), F.col("same2").alias("b"), "n1", "n2").count().where(_can_reach("count", "n1", "n2")).select("a", "b")
+    more = stored(verified(stored(pairs.join(stars, ["a", "b"], "left_anti")), docs, classes))
     if more.take(1):
         reached = components(links.union(more))
     named = reached.join(classes.withColumnRenamed("same", "node"), "node")

@@ -82,9 +82,9 @@ def _repeated_names(docs: DataFrame) -> np.ndarray:
 
     words = docs.mapInArrow(run, "name long, id long").groupBy("name").agg(F.min("id").alias("a"), F.max("id").alias("b")) \
         .where("a < b").selectExpr(f"int(pmod(name, {FILTER_BITS})) as bit") \
-        .groupBy(F.expr("shiftright(bit, 5)").alias("word")).agg(F.expr("bit_or(shiftleft(1, bit & 31))").alias("bits")).toPandas()
+        .groupBy(F.expr("shiftright(bit, 5)").alias("word")).agg(F.expr("bit_or(shiftleft(1, bit & 31))").alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[words["word"].to_numpy(dtype="int64")] = words["bits"].to_numpy(dtype="int32").view(np.uint32)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint32)
     return out
 
 
