@@ -5,10 +5,10 @@ shingles reaches the threshold. Shingles have one global order: common ones last
 then by hash. Two similar sets must share a shingle among the first few of both,
 so only documents that meet there are compared.
 
-Documents with the same set are one class from the start. Each shingle's members
-are first compared with the group's smallest class; that joins families of copies
-without comparing all their pairs. Members still in different components are then
-compared with each other, which leaves no link out. A class's partners are compared
+Documents with the same set are one class from the start. In turns, each class is
+compared with one other that many of its shingles name; that joins families of
+copies without comparing all their pairs. When a turn finds nothing more, members
+still in different components are compared with each other, which leaves no link out. A class's partners are compared
 in a prefix tree: sets are walked in order, what a set shares with the one before is
 not counted again, and a branch ends when its remaining shingles cannot reach the
 threshold.
@@ -200,6 +200,23 @@ def _can_reach(met: str, a: str, b: str) -> Column:
     return (F.col(met) + F.greatest(after(a), after(b))) * (100 + SIMILARITY) >= (F.col(a) + F.col(b)) * SIMILARITY
 
 
+def _between_components(met: DataFrame, reached: DataFrame | None) -> DataFrame:
+    """The rows of ``met`` with their ``component``, for shingles that join several."""
+    placed = met.withColumn("component", F.col("same")) if reached is None else \
+        met.join(reached.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
+    several = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("gram")
+    return placed.join(several, "gram")
+
+
+def _best_hubs(rest: DataFrame, turn: int) -> DataFrame:
+    """For each class ``b`` one class ``a`` of another component to compare it with: among
+    those that a hash of the turn picks for its shingles, the one picked most often."""
+    hubs = rest.groupBy("gram").agg(F.min(F.struct(F.xxhash64("same", F.lit(turn)), "same", "n", "component")).alias("hub"))
+    return rest.join(hubs, "gram").where("component <> hub.component") \
+        .groupBy(F.col("hub.same").alias("a"), F.col("hub.n").alias("na"), F.col("same").alias("b"), "n").count() \
+        .where(_can_reach("count", "na", "n")).groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document ``key``, ``n_shingles`` and ``component_id``: the smallest key that
     links reach, its own included.
@@ -212,26 +229,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     sets = facts.where("gram is null").drop("gram")
     classes = stored(sets.where("n > 0").groupBy("same").agg(F.min("id").alias("first")))
     heads = first_shingles(docs, common_shingles(facts, sets.count()))
-    groups = heads.groupBy("gram").agg(F.min("same").alias("hub"), F.max("same").alias("last")).where("hub < last")
-    met = stored(heads.join(groups.select("gram", "hub"), "gram").distinct())
-    sizes = met.select("same", "n").distinct()
-    stars = met.where("hub <> same").groupBy(F.col("hub").alias("a"), F.col("same").alias("b"), F.col("n").alias("nb")).count() \
-        .join(sizes.select(F.col("same").alias("a"), F.col("n").alias("na")), "a").where(_can_reach("count", "na", "nb")) \
-        .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    stars = stored(stars)
-    links = stored(verified(stars, docs, classes))
-    reached = components(links)
-    placed = met.select("gram", "same", "n").join(reached.withColumnRenamed("node", "same"), "same", "left") \
-        .withColumn("component", F.coalesce("component", "same"))
-    open_groups = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("gram")
-    rest = stored(placed.join(open_groups, "gram"))
+    groups = heads.groupBy("gram").agg(F.min("same").alias("x"), F.max("same").alias("y")).where("x < y").select("gram")
+    met = stored(heads.join(groups, "gram").distinct())
+    links, reached, turn = None, None, 0
+    while True:
+        rest = stored(_between_components(met, reached))
+        tried = stored(_best_hubs(rest, turn))
+        new = stored(verified(tried, docs, classes))
+        if new.isEmpty():
+            break
+        links, turn = new if links is None else links.union(new), turn + 1
+        reached = components(links)
     left, right = (rest.select("gram", *[F.col(c).alias(c + side) for c in ("same", "n", "component")]) for side in "12")
     pairs = left.join(right, "gram").where((F.col("same1") < F.col("same2")) & (F.col("component1") != F.col("component2"))
                                            & (F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * SIMILARITY)) \
         .groupBy(F.col("same1").alias("a"), F.col("same2").alias("b"), "n1", "n2").count().where(_can_reach("count", "n1", "n2")).select("a", "b")
-    more = stored(verified(stored(pairs.join(stars, ["a", "b"], "left_anti")), docs, classes))
-    if more.take(1):
-        reached = components(links.union(more))
+    more = stored(verified(stored(pairs), docs, classes))
+    if links is None or not more.isEmpty():
+        reached = components(more if links is None else links.union(more))
     named = reached.join(classes.withColumnRenamed("same", "node"), "node")
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
     owners = named.join(smallest, "component").select(F.col("node").alias("same"), "smallest")
