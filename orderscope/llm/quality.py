@@ -1,23 +1,25 @@
 """Text quality: fixed rules, then a likelihood ratio against trusted text.
 
-The ratio compares two multinomials over hashed words and word pairs: one
-counted over trusted documents, one over the whole corpus. A document's score
-is the mean log ratio of its grams, so long and short texts compare; every
-document gets a score and the same threshold decides about each. All of it runs
-as built-in Spark expressions.
+The ratio compares two multinomials over words and word pairs: one counted over
+trusted documents, one over the whole corpus. A document's score is the mean log
+ratio of its grams, so long and short texts compare; every document gets a score and
+the same threshold decides about each. Grams are told apart by 64-bit hashes, so a
+larger corpus does not blur their counts. All of it runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.shared import SPACE
+from orderscope.llm.shared import SPACE, stored
 
-#: Hashed grams are counted in this many cells, so the model has a fixed size.
-BUCKETS = 1 << 15
-#: Added to every cell's count on both sides.
+#: Added to every gram's count on both sides.
 PRIOR = 20
+#: Weights are whole multiples of 1 / UNIT, so sums do not depend on the order of rows.
+UNIT = 1 << 32
 #: Documents whose mean log ratio is lower are rejected.
 THRESHOLD = -0.065
 #: The trusted model is counted over at most this many trusted documents.
@@ -47,31 +49,32 @@ _REPEATED_LINES = """transform(array(filter(split(t, '\n'), x -> x rlike '[^ \t-
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",
-               buckets: int = BUCKETS, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
-    """One row with ``weights``: per cell, log of trusted over corpus frequency.
+               trusted_rows: int = TRUSTED_ROWS) -> tuple[DataFrame, int]:
+    """``gram`` and ``weight``, the log of trusted over corpus frequency in ``UNIT``, and
+    the weight of those not listed, which the corpus holds once and trusted text never.
 
     ``trusted`` holds keys of trusted documents. The corpus side counts every
     document; the trusted side at most ``trusted_rows`` of them, chosen by hash,
     which bounds what is broadcast. Corpus counts are scaled to the trusted total and
-    both sides get ``PRIOR`` more per cell, so cells with little evidence weigh nothing.
+    both sides get ``PRIOR`` more per gram, so grams with little evidence weigh little.
     Without any trusted document all weights are 0.
     """
     chosen = trusted.select(F.col(key).alias("k")).where("k is not null").distinct() \
         .orderBy(F.xxhash64("k"), "k").limit(trusted_rows).withColumn("trusted", F.lit(1))
     texts = docs.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t")) \
         .join(F.broadcast(chosen), "k", "left").select("t", "trusted")
-    grams = _with_grams(texts).select("trusted", F.explode(F.concat("one", "two")).alias("gram")) \
-        .select("trusted", F.pmod("gram", F.lit(buckets)).alias("cell"))
-    counts = grams.groupBy("cell").agg(F.count("*").alias("n"), F.count("trusted").alias("m"))
-    cells = docs.sparkSession.range(buckets).withColumnRenamed("id", "cell").join(counts, "cell", "left").na.fill(0)
-    model = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "n", "m"))).alias("c"),
-                      F.sum("n").alias("all_n"), F.sum("m").alias("all_m"))
-    return model.select(F.expr(
-        f"transform(c, x -> float(ln((x.m + {PRIOR}D) / (x.n * all_m / greatest(all_n, 1) + {PRIOR}D))))").alias("weights"))
+    size = 2 * F.size(F.array_remove(F.split("t", SPACE), ""))
+    total = texts.agg(F.sum(size).alias("n"), F.sum(size * F.col("trusted")).alias("m")).first()
+    share = (total["m"] or 0) / (total["n"] or 1)
+    weight = f"bigint(round({UNIT} * ln((m + {PRIOR}D) / (n * {share!r}D + {PRIOR}D))))"
+    counts = _with_grams(texts).select("trusted", F.explode(F.concat("one", "two")).alias("gram")) \
+        .groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("m"))
+    listed = counts.where("n > 1 or m > 0").selectExpr("gram", f"{weight} as weight")
+    return stored(listed), round(UNIT * math.log(PRIOR / (share + PRIOR)))
 
 
 def with_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",
-                 threshold: float = THRESHOLD, buckets: int = BUCKETS, into: str = "quality") -> DataFrame:
+                 threshold: float = THRESHOLD, into: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``into`` (replaced if it exists):
 
     * ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
@@ -84,24 +87,26 @@ def with_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", key: s
     A null or empty text has no words and fails. Rows are judged one by one, so
     repeated rows and repeated keys each get their own result.
     """
-    weights = log_ratios(docs, trusted, text, key, buckets).scalar()
-    rows = _with_grams(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"),
-        F.coalesce(F.col(text), F.lit("")).alias("t")))
+    weights, unlisted = log_ratios(docs, trusted, text, key)
+    # Rows with equal keys and texts have equal scores, so a hash of both names a score.
+    t = F.coalesce(F.col(text), F.lit(""))
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"), t.alias("t"),
+                        F.xxhash64(F.col(key), t).alias("a"), F.xxhash64(t, F.col(key)).alias("b"))
+    rows = _with_grams(named)
+    scores = rows.select("a", "b", F.explode(F.concat("one", "two")).alias("gram")) \
+        .join(weights, "gram", "left").groupBy("a", "b") \
+        .agg((F.sum(F.coalesce("weight", F.lit(unlisted))) / F.count("*") / UNIT).alias("score"))
     facts = rows.select(
-        "row", "t", "words", F.concat("one", "two").alias("grams"),
+        "row", "a", "b", "t", "words",
         F.expr("zip_with(two, slice(two, 2, size(two)), (x, y) -> x ^ shiftleft(y, 1))").alias("three"),
-        weights.alias("weights"),
     ).select(
-        "row",
+        "row", "a", "b",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("t", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.expr(_REPEATED_LINES).cast("long").alias("n_dup_lines"),
         F.expr(_REPEATED_WORDS).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.aggregate("grams", F.lit(0.0), lambda a, x: a + F.get("weights", F.pmod(x, F.lit(buckets)).cast("int")))
-                   / F.nullif(F.size("grams"), F.lit(0)), F.lit(0.0)).alias("score"),
-    )
+    ).join(scores, ["a", "b"], "left").na.fill(0.0, ["score"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return facts.select("row.*", F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "score",

@@ -3,6 +3,7 @@ made up for the tests: nulls, empty and long texts, copies and clashing names.""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -85,6 +86,22 @@ def test_quality_facts_and_verdicts(docs, texts):
         assert q["base_failed"] == (len(w) < 50 or 2 * len(repeated) > len(w)) and not (q["base_failed"] and q["kept"])
 
 
+def test_quality_scores_do_not_blur_with_many_grams(spark):
+    # Made-up words: every tenth document is junk from a few words, the others have a large vocabulary.
+    r = random.Random(7)
+    rows = [(i, " ".join(f"zz{r.randrange(20)}" if i % 10 == 0 else f"w{r.randrange(60000)}" for _ in range(500))) for i in range(600)]
+    rows += [rows[0], (None, rows[1][1])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = [[*w, *zip(w, [*w[1:], None])] for w in (t.split() for _, t in rows)]
+    good = [i is not None and i % 10 in (1, 2, 3, 4) for i, _ in rows]
+    n, m = Counter(g for x in grams for g in x), Counter(g for x, y in zip(grams, good) if y for g in x)
+    share = m.total() / n.total()
+    expected = sorted((i or -1, sum(math.log((m[g] + 20) / (n[g] * share + 20)) for g in x) / len(x)) for (i, _), x in zip(rows, grams))
+    found = quality.with_quality(table, table.where("doc_id % 10 in (1, 2, 3, 4)")).collect()
+    assert np.allclose(sorted((q["doc_id"] or -1, q["quality"]["score"]) for q in found), expected, atol=1e-6)
+    assert {q["doc_id"] for q in found if q["quality"]["score"] < quality.THRESHOLD} == set(range(0, 600, 10))
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary files")
 def test_tokens_match_the_library_and_round_trip(docs, texts):
     library = Tokenizer.from_file(VOCABULARY)
