@@ -148,6 +148,15 @@ def test_main_text_leaves_out_the_rest():
     assert [html_text.main_text(x) for x in (None, "", "<nav>a</nav>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_survives_names_that_mention_other_blocks():
+    text = "A first sentence, long enough. " * 5 + "The end."
+    for name in ("content no-sidebar", "site has-sidebar", "post category-social", "post comments-open", "has-header-image", "sidebar", "search"):
+        for page in (f"<div class='{name}'><article><p>{text}</p></article></div>", f"<article class='{name}'><p>{text}</p></article>",
+                     f"<div id='{name}'><p>{text}</p><div class='site-footer'>Imprint, terms.</div></div>", f"<form class='{name}'><main>{text}</main></form>"):
+            assert html_text.main_text(f"<body><nav>Home</nav>{page}<div class='cookie-notice'>We use them.</div></body>") == text
+    assert html_text.main_text(f"<main><p>{text}</p></main><div id='comments'><article>{text[:90]}</article><article>{text[:99]}</article></div>") == text
+
+
 def test_top_k_matches_brute_force(spark):
     r = np.random.default_rng(2)
     vectors = r.integers(-3, 4, (400, 6)).astype(float)
