@@ -1,16 +1,18 @@
 """Main text of web pages by tag-path ratios.
 
 Text nodes are grouped by the path of tags from the root to them. Each path gets
-its mean text length and mean punctuation per node; both are smoothed over
-neighbouring paths and multiplied, and paths above a threshold are content. What
-stands in the same section as a content path belongs to it, so headings and short
-paragraphs stay. Menus, headers, footers, side bars, notices, adverts, forms and
+its mean text length and mean punctuation per node, each counted up to what a full
+paragraph has; both are smoothed over neighbouring paths and multiplied, and paths above
+a threshold are content. What stands in the same section as a content path belongs to
+it, so headings and short paragraphs stay; without an article or main element, the
+section is the smallest one around all content and headings. Menus, headers, footers, side bars, notices, adverts, forms and
 reader comments are left out first, by tag or by the names in their class and id, unless
 the article itself turns out to be in them.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from html.parser import HTMLParser
@@ -42,6 +44,10 @@ ENDS_P = frozenset("address article aside blockquote details div dl fieldset fig
                    "header hr main menu nav ol p pre section table ul".split())
 #: A path is content from this share of the best path's score.
 THRESHOLD = 0.2
+#: Characters and punctuation marks of a full paragraph. What a block has beyond them does
+#: not count, so one long block cannot outweigh the others.
+FULL_LENGTH, FULL_MARKS = 200, 4
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Open(NamedTuple):
@@ -149,8 +155,8 @@ def main_text(html: str | None) -> str:
     for path, text in blocks:
         total = paths.setdefault(path, [0, 0, 0])
         total[0] += 1
-        total[1] += len(text)
-        total[2] += sum(map(text.count, ".,;:!?"))
+        total[1] += min(len(text), FULL_LENGTH)
+        total[2] += min(sum(map(text.count, ".,;:!?")), FULL_MARKS)
     if not paths:
         return ""
     lengths = _smooth([n_chars / n for n, n_chars, _ in paths.values()])
@@ -158,6 +164,9 @@ def main_text(html: str | None) -> str:
     scores = [a * (1 + b) for a, b in zip(lengths, marks)]
     content = {path for path, score in zip(paths, scores) if score >= THRESHOLD * max(scores)}
     sections = {_section(path) for path in content}
+    if not any(tag in ("article", "main") for path in content for tag in path):
+        sections |= {_section(path) for path in paths if not HEADINGS.isdisjoint(path)}
+        sections = {tuple(os.path.commonprefix(list(sections)))}
     return " ".join(text for path, text in blocks if any(path[:len(s)] == s for s in sections))
 
 

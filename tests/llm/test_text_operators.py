@@ -157,6 +157,14 @@ def test_main_text_survives_names_that_mention_other_blocks():
     assert html_text.main_text(f"<main><p>{text}</p></main><div id='comments'><article>{text[:90]}</article><article>{text[:99]}</article></div>") == text
 
 
+def test_main_text_keeps_paragraphs_beside_a_long_block():
+    code, text = "call(a, b); " * 1700, "A sentence of the article, with a comma. " * 7
+    page = f"<body><ul><li>Home</li><li>News</li></ul><div><div><h1>Title</h1></div><div><pre>{code}</pre></div><section><p>{text}</p><p>{text}</p></section></div></body>"
+    assert html_text.main_text(page) == " ".join(f"Title {code} {text} {text}".split())
+    page = f"<body><div><h2>A heading</h2><div><p>{text}</p></div></div></body>"
+    assert html_text.main_text(page) == f"A heading {text}".strip()
+
+
 def test_top_k_matches_brute_force(spark):
     r = np.random.default_rng(2)
     vectors = r.integers(-3, 4, (400, 6)).astype(float)
