@@ -34,9 +34,9 @@ _LETTERS = str.maketrans(LOOK_ALIKE)
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "loser bracket", "scum of milk", "pond scum", "idiot proof", "moron test")
 #: The lexicon is learned from at most this many labelled documents, chosen by hash.
 LABELLED_ROWS = 20_000
-#: A term must be in this many toxic documents and in this part of them, and toxic in
-#: this share of its uses; rarer words would follow chance.
-LEAST_DOCS, LEAST_PART, LEAST_SHARE = 4, 0.01, 0.7
+#: A term must be in this many toxic documents, however many there are, and toxic in this
+#: share of its uses. The fewer its uses, the lower its weight.
+LEAST_DOCS, LEAST_SHARE = 4, 0.7
 LEXICON_TERMS = 10_000
 
 
@@ -69,8 +69,7 @@ def lexicon(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "
     uses = rows.select("toxic", F.explode(words("t")).alias("term")).groupBy("term") \
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")) \
         .where((F.col("bad") >= LEAST_DOCS) & (F.col("bad") >= LEAST_SHARE * (F.col("n") + 1)) & (F.length("term") > 2))
-    toxic = chosen.where("toxic = 1").count()
-    top = uses.where(F.col("bad") >= LEAST_PART * toxic).orderBy(F.desc("bad"), "term").limit(LEXICON_TERMS).collect()
+    top = uses.orderBy(F.desc("bad"), "term").limit(LEXICON_TERMS).collect()
     return {r["term"]: math.log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) + 1 for r in top}
 
 

@@ -187,6 +187,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert [scores[i + 1000] >= 0.7 for i, _ in new] == [True, False, True, False, False]
 
 
+def test_toxicity_learns_rare_terms(spark):
+    # Made-up insults: one in most toxic texts, one in five of 700.
+    rows = [(i, f"some plain words {'grumbol' if i < 695 else 'vexnard' if i < 700 else 'again'}", int(i < 700)) for i in range(1400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.lexicon(table, table)
+    assert set(terms) == {"grumboi", "vexnard"} and 0 < terms["vexnard"] < terms["grumboi"]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == repeated_text.without_repeats(none).count() == 0
