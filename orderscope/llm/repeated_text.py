@@ -107,6 +107,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return strings.join(first, ["one", "two"]).where("first < id").groupBy("id").agg(F.collect_list("at").alias("starts"))
 
 
+def whole_characters(row: dict) -> str | None:
+    """What is left of ``text`` without the byte ranges ``removed`` and without the other
+    bytes of characters that a range cuts."""
+    if not row["removed"]:
+        return row["text"]
+    data = row["text"].encode()
+    starts, ends = [0, *(r["end"] for r in row["removed"])], [*(r["start"] for r in row["removed"]), len(data)]
+    return "".join(data[a:b].decode(errors="ignore") for a, b in zip(starts, ends))
+
+
 def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``kept``, the remaining bytes of each UTF-8 text, and ``removed``, the
     removed byte ranges in order.

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderscope.llm import bpe, html_text, mixing, near_duplicates, quality, repeated_text, top_k, toxicity, warc
 from orderscope.llm.shared import stored
 
@@ -75,6 +76,14 @@ def test_repeated_text_matches_brute_force(docs, texts):
     assert found == expected
 
 
+def test_cut_passages_leave_other_characters(spark):
+    # Deliberately damaged text, made up for the test; the last letters share their first byte.
+    passage = "".join(chr(97 + i * i % 23) for i in range(60))
+    rows = [(1, f"{passage}é", 61), (2, f"A \ufffd sign. {passage}è end \ufffd", 80), (3, "\ufffd", 1), (4, None, 0)]
+    left = corpus_pipeline.new_text(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert {tuple(r) for r in left.collect()} == {rows[0], (2, "A \ufffd sign.  end \ufffd", 16), rows[2]}
+
+
 def test_quality_facts_and_verdicts(docs, texts):
     rows = quality.with_quality(docs.withColumn("quality", docs.n), docs.where("doc_id in (5, 11)")).collect()
     for r in rows:
