@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import bpe, html_text, mixing, near_duplicates, quality, repeated_text, shared, top_k, toxicity, warc
+from orderscope.llm import (bpe, html_text, importance, lexical_search, mixing, near_duplicates, quality, repeated_text, shared, token_counts,
+                            top_k, toxicity, warc)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -78,3 +79,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Five in a hundred documents, drawn by their likeness to the benchmark texts, among
+    the weights and scores of all documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    rows = importance.weighted(docs, _table(spark, folder, "benchmark")).drop("text")
+    return importance.with_draw(rows).select("doc_id", "importance.n_features", "importance.weight", "draw.*")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by shared terms."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str = VOCABULARY, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether its tokens exceed ``limit``.
+    ``vocabulary`` is a file in the folder that ``TOKENIZER_DIR`` names."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.with_token_count(docs, os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
