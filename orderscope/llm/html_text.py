@@ -36,12 +36,16 @@ _BLOCK = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs
 #: Whole names in a class, id or role that mark an element as not part of the article.
 #: Names that only contain such a word, as in has-sidebar or comments-open, do not.
 MARKS = re.compile(
-    rf"(?<!\S)(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile)[_-]+)?{_BLOCK}"
+    rf"(?<!\S)(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile|user|reader|google|more)[_-]+)?{_BLOCK}"
     rf"(?:[_-]+(?:{_BLOCK}|wrap|wrapper|container|inner|box|bar|area|block|section|list|links?|buttons?|icons?|form|widget|"
-    r"unit|slot|posts|articles|thread|\d+))*(?!\S)", re.I)
+    r"unit|slot|posts|articles|stories|content|thread|\d+))*(?!\S)", re.I)
 #: Starting one of these ends an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr main menu nav ol p pre section table ul".split())
+#: Elements inside more others than this become neighbours, as in browsers.
+DEEPEST = 512
+#: Starting one of these ends an open one, unless a list or table was opened since.
+ENDS_ITEM = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 #: A path is content from this share of the best path's score.
 THRESHOLD = 0.2
 #: Characters and punctuation marks of a full paragraph. What a block has beyond them does
@@ -73,7 +77,14 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], list[tuple[str, int | None, int | None]]]] = []
         self.text: list[tuple[str, int | None, int | None]] = []
 
+    def parse_html_declaration(self, i: int) -> int:
+        # Marked sections have no meaning in HTML; browsers skip them like comments.
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def end_block(self) -> None:
+        if not any(data.strip() for data, _, _ in self.text):
+            self.text = []
+            return
         path = tuple(x.tag for x in self.open if x.tag not in INLINE)
         self.blocks.append((path, self.text))
         self.text = []
@@ -83,6 +94,11 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in ENDS_P and any(x.tag == "p" for x in self.open):
             self.close_tag("p")
+        for i in range(len(self.open) - 1, -1, -1) if tag in ENDS_ITEM else ():
+            if self.open[i].tag in ENDS_ITEM[tag]:
+                del self.open[i:]
+            elif self.open[i].tag in ("ul", "ol", "dl", "table"):
+                break
         if tag in VOID:
             return
         words = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
@@ -93,6 +109,7 @@ class _Blocks(HTMLParser):
         if tag in ("article", "main"):
             self.articles += 1
             article = self.articles
+        del self.open[DEEPEST:]
         self.open.append(_Open(tag, unread or tag in UNREAD or "hidden" in words, mark, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

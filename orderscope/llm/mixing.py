@@ -40,13 +40,13 @@ def targets(rows: DataFrame, epochs: int = EPOCHS) -> DataFrame:
         .withColumn("weight", (F.row_number().over(by_name) - 1) % 3 + 1) \
         .withColumn("cap", F.lit(epochs) * F.col("source_size"))
     whole = Window.partitionBy()
-    filled = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    by_cap = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
+    filled = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     level = (F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(filled), F.lit(0))) \
         / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(filled), F.lit(0)))
-    return sizes.withColumn("level", level) \
-        .withColumn("level", F.min(F.when(F.col("cap") >= F.col("level") * F.col("weight"),
-                                          F.struct(F.col("cap") / F.col("weight"), "level"))).over(whole)["level"]) \
+    # The first source in that order that its level does not fill sets the level of all.
+    return sizes.withColumns({"level": level, "place": F.row_number().over(by_cap)}) \
+        .withColumn("level", F.min(F.when(F.col("cap") >= F.col("level") * F.col("weight"), F.struct("place", "level"))).over(whole)["level"]) \
         .select("source", "source_size", "n", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
@@ -97,10 +97,11 @@ def with_shares(rows: DataFrame, epochs: int = EPOCHS) -> DataFrame:
 def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", epochs: int = EPOCHS) -> DataFrame:
     """The mix itself: each document as often as it is taken, with ``docs``' columns.
     The copy at which a source's budget ends is cut after its last taken word."""
-    shares = with_shares(sized(docs, text, key), epochs)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), "source")
+    shares = with_shares(sized(rows, "text", "key"), epochs)
     whole = F.when(F.col("size") > 0, F.floor(F.col("mix.taken") / F.col("size"))).otherwise(0).cast("int")
     rest = F.when(F.col("size") > 0, F.col("mix.taken") % F.col("size")).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    cut = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(f"{SPACE[:-1]}*[^ \t-\r]+"), F.lit(0)), 1, F.col("_words")), "")
-    return shares.withColumn("_words", F.explode(copies)) \
-        .withColumn(text, F.when(F.col("_words") == 0, F.col(text)).otherwise(cut)).select(*docs.columns)
+    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{SPACE[:-1]}*[^ \t-\r]+"), F.lit(0)), 1, F.col("words")), "")
+    return shares.select("row", "text", F.explode(copies).alias("words")).select(*[
+        F.when(F.col("words") == 0, F.col("text")).otherwise(cut).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

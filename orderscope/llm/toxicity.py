@@ -37,7 +37,6 @@ LABELLED_ROWS = 20_000
 #: A term must be in this many toxic documents, however many there are, and toxic in this
 #: share of its uses. The fewer its uses, the lower its weight.
 LEAST_DOCS, LEAST_SHARE = 4, 0.7
-LEXICON_TERMS = 10_000
 
 
 def folded(text: str) -> str:
@@ -56,7 +55,8 @@ def lexicon(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "
     term, over those without it.
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1; others are ignored). Words are
-    counted once per document. Without toxic documents the lexicon is empty.
+    counted once per document. The number of labelled documents bounds the lexicon; without
+    toxic ones it is empty.
     """
     chosen = labels.select(F.col(key).alias("k"), "toxic").where("toxic in (0, 1) and k is not null") \
         .orderBy(F.xxhash64("k"), "k", "toxic").limit(LABELLED_ROWS)
@@ -69,7 +69,7 @@ def lexicon(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "
     uses = rows.select("toxic", F.explode(words("t")).alias("term")).groupBy("term") \
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")) \
         .where((F.col("bad") >= LEAST_DOCS) & (F.col("bad") >= LEAST_SHARE * (F.col("n") + 1)) & (F.length("term") > 2))
-    top = uses.orderBy(F.desc("bad"), "term").limit(LEXICON_TERMS).collect()
+    top = uses.orderBy(F.desc("bad"), "term").collect()
     return {r["term"]: math.log((r["bad"] + 0.5) / (r["n"] - r["bad"] + 0.5)) + 1 for r in top}
 
 
