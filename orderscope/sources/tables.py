@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The eleven tables the order system exports, master tables first.
 SOURCE_TABLES: tuple[str, ...] = (
@@ -51,16 +52,33 @@ def read_sources(
     return {name: read_source(spark, source_dir, name, fmt) for name in tables}
 
 
+#: How exports are written: fields separated by semicolons, one row per line, a quote
+#: mark inside a quoted field doubled, outer spaces kept, empty fields for nulls.
+CSV_FORMAT = {
+    "header": True,
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv_source(spark: SparkSession, source_dir: str, name: str, sep: str = ";") -> DataFrame:
-    """A delimited export with a header, every column read as text (no inference).
-    A header-only file gives an empty table with the header's columns."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .csv(source_path(source_dir, name, "csv"))
-    )
+    """A delimited export with a header, every column read as text (no inference) and empty
+    fields as null. A row never spans lines, so several tasks share a large file. A
+    header-only file gives an empty table with the header's columns."""
+    return spark.read.options(**CSV_FORMAT | {"sep": sep}).csv(source_path(source_dir, name, "csv"))
+
+
+def write_csv_source(df: DataFrame, target_dir: str, name: str) -> None:
+    """Exports a table as ``read_csv_source`` reads it, in place of an earlier export. A line
+    break inside text becomes the two characters \\n; null and empty text both become an
+    empty field."""
+    text = [F.regexp_replace(F.col(f"`{c}`").cast("string"), "\r\n|\r|\n", r"\\n").alias(c) for c in df.columns]
+    df.select(text).write.mode("overwrite").options(**CSV_FORMAT, emptyValue="", nullValue="").csv(source_path(target_dir, name, "csv"))
 
 
 def read_csv_sources(
