@@ -128,9 +128,10 @@ def test_token_counts_with_any_white_space():
     with open(VOCABULARY, encoding="utf-8") as f:
         own = token_counts.TokenCounts(token_counts.BytePairs(f.read()))
     r = random.Random(1)
-    for _ in range(3000):
-        text = "".join(r.choice(["a", "the", " ", "  ", "\n", "\t", "é", "'s", "12", ".", " ", "　", "<|endoftext|>", "\x1c", "你"]) for _ in range(r.randrange(12)))
-        assert own.of(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
+    some = ["a", "the", " ", "  ", "\n", "\t", "é", "'s", "12", ".", "\xa0", "\u3000", "<|endoftext|>", "\x1c", "你"]
+    texts = ["".join(r.choice(some) for _ in range(r.randrange(12))) for _ in range(3000)]
+    texts += ["".join(r.choice("etaoinshrdlu") for _ in range(r.randrange(1, 60))) for _ in range(2000)]
+    assert own.of_all([t.encode() for t in texts]).tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
 @pytest.mark.parametrize("sizes", [[100, 200], [100, 210], [5, 5, 5, 5], [1, 1000, 3, 3, 900], [0, 10], [7]])
