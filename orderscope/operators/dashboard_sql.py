@@ -332,3 +332,14 @@ FLAG_SLICED_LOGISTICS = STAR_CTES + f"""
 SELECT on_time_orders, late_orders, on_time_rate, avg_late_delay, revenue_impacted
 FROM (SELECT {_LOGISTICS} FROM fact_sales)
 """
+
+DATE_SLICED_CUSTOMER_TRENDS = STAR_CTES + """, b AS (
+  SELECT DISTINCT upper(rtrim(customer_id, ' ')) AS c, order_date AS d FROM sales_line WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), v AS (
+  SELECT year_month, min(date) AS a, max(date) AS e FROM dim_calendar WHERE date BETWEEN DATE '2023-03-15' AND DATE '2024-10-10' GROUP BY 1
+)
+SELECT year_month,
+  (SELECT count(DISTINCT x.c) FROM b x WHERE x.d >= v.a - INTERVAL 6 MONTH AND x.d < date_trunc('month', v.a)
+     AND NOT EXISTS (SELECT 1 FROM b y WHERE y.c = x.c AND y.d BETWEEN v.a AND last_day(v.a))) AS lost_customers,
+  (SELECT count(DISTINCT x.c) FROM b x WHERE x.d > v.e - INTERVAL 6 MONTH AND x.d <= v.e) AS active_customers
+FROM v"""

@@ -317,6 +317,33 @@ def churn_trend(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     return _series(months, lost, "lost_customers")
 
 
+def date_sliced_customer_trends(orders: DataFrame, calendar: DataFrame, lo, hi) -> DataFrame:
+    """Churn and active customers per month under a date slicer that may cut months.
+
+    The slicer chooses the months with a visible day and moves their anchors, but never
+    hides purchases. With ``a`` a month's first visible day, lost customers bought from six
+    months before ``a`` until the month began and not from ``a`` to the month's end. With
+    ``e`` its last visible day, active customers bought in the six months up to ``e``. First
+    and last purchase days per month decide the months that an anchor cuts."""
+    months = calendar_months(calendar.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))))
+    offered = activity(orders).select("customer", "m", "first_day", "last_day", F.explode(F.sequence("m", F.col("m") + ACTIVE_MONTHS)).alias("target"))
+    windows = months.select(F.col("m").alias("target"), F.col("month_first").alias("a"), F.col("month_last").alias("e"))
+    own = F.col("m") == F.col("target")
+    counts = (
+        offered.join(windows, "target")
+        .groupBy("target", "customer")
+        .agg(
+            F.bool_or(~own & (F.col("last_day") >= F.add_months("a", -ACTIVE_MONTHS))).alias("before"),
+            F.bool_or(own & (F.col("last_day") >= F.col("a"))).alias("back"),
+            F.bool_or((F.col("last_day") > F.add_months("e", -ACTIVE_MONTHS)) & (F.col("first_day") <= F.col("e"))).alias("active"),
+        )
+        .groupBy(F.col("target").alias("m"))
+        .agg(F.count_if(F.col("before") & ~F.col("back")).alias("lost"), F.count_if("active").alias("active"))
+    )
+    return months.join(counts, "m", "left").select(
+        "year_month", F.coalesce("lost", F.lit(0)).alias("lost_customers"), F.coalesce("active", F.lit(0)).alias("active_customers"))
+
+
 def _months_with_lines(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_date").isNotNull()).select(month_index("order_date").alias("m")).distinct()
 

@@ -36,12 +36,13 @@ def in_date_range(lo, hi, col: str = "order_date") -> Column:
 
 def in_calendar_nodes(nodes: Sequence[CalendarNode], col: str = "order_date") -> Column:
     """True when the date lies under at least one node of the year → quarter →
-    month-name hierarchy; a node covers every day below it."""
+    month-name hierarchy; a node covers every day below it. A plain number is a year."""
     if not nodes:
         raise ValueError("at least one calendar node is required")
     d = F.col(col)
     cond = None
     for node in nodes:
+        node = node if isinstance(node, (tuple, list)) else (node,)
         if not 1 <= len(node) <= 3:
             raise ValueError(f"calendar node must be (year[, quarter[, month name]]): {node!r}")
         c = F.year(d) == int(node[0])
