@@ -26,6 +26,6 @@ def load_published_star(spark: SparkSession, root: str | None = None) -> Star:
     masters = ("categories", "products", "suppliers", "employees", "sales_regions", "territories",
                "employee_territories", "shippers", "customers")
     return Star(
-        {name: raw.read(name) for name in masters},
-        {name: cleaned.read(name) for name in ("orders_clean", "order_details_clean")},
+        raw.read_all(masters),
+        cleaned.read_all(("orders_clean", "order_details_clean")),
     )
