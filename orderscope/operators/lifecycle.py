@@ -45,6 +45,8 @@ ORDER_BANDS = (
     ("5) 11+ orders", None),
 )
 NO_ORDER_DAYS = 999
+#: Customer sketches have 2 to this power cells: a standard error of 0.8% in 16 KB or less.
+SKETCH_LG_SIZE = 14
 
 
 def as_of(orders: DataFrame) -> Column:
@@ -168,14 +170,15 @@ def customer_metric_selector(orders: DataFrame, metrics: Sequence[str] = CUSTOME
     )
 
 
-def date_sliced_customer_card(orders: DataFrame, lo, hi) -> DataFrame:
+def date_sliced_customer_card(orders: DataFrame, lo, hi, asof: Column | None = None) -> DataFrame:
     """The customer card under an order-date range slicer: active and new ignore
     the slice; at risk keeps customers with a sliced line, judged on their
     last order over all lines; retention is anchored on the latest sliced
-    order date and counts purchases over all lines."""
+    order date and counts purchases over all lines. Under another slicer, pass its
+    orders and ``asof`` of all orders."""
     in_slice = F.col("order_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     anchor = orders.where(in_slice).agg(F.max("order_date")).scalar()
-    rows = purchases(orders).select("customer", "order_date", as_of(orders).alias("asof"), anchor.alias("r"))
+    rows = purchases(orders).select("customer", "order_date", (as_of(orders) if asof is None else asof).alias("asof"), anchor.alias("r"))
     m = month_index(F.col("order_date"))
     m_r = month_index(F.col("r"))
     profile = rows.groupBy("customer").agg(
@@ -273,28 +276,27 @@ def active_customer_trend(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     return _series(months, _window_counts(activity(orders), months), "active_customers")
 
 
-def approx_active_customers_by_month(orders: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``active_customer_trend`` estimated with HyperLogLog++ sketches for very
-    large customer bases: no shuffle of distinct customers, only fixed-size
-    sketches per month. ``rsd`` is the relative standard deviation (1% keeps
-    every month well inside 5% of the exact count); months without buyers are
-    exactly 0."""
+def daily_customer_sketches(orders: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
+    """Per day with purchases, a HyperLogLog ``sketch`` of its customers. Sketches of any days
+    merge into one of their union, so they can be stored and reused for every window."""
+    return purchases(orders).where("order_date is not null").groupBy("order_date").agg(F.hll_sketch_agg("customer", lg_size).alias("sketch"))
+
+
+def approx_active_customers_by_month(orders: DataFrame, calendar: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
+    """``active_customer_trend`` estimated for very large customer bases. Each order is read
+    once, into its day's sketch; a month merges the days of its window. Estimates stay well
+    inside 5% of the exact count; months without buyers are exactly 0."""
     months = calendar_months(calendar)
     windows = months.select(
         F.col("m").alias("target"), F.col("month_last").alias("e"), F.add_months("month_last", -ACTIVE_MONTHS).alias("s")
     )
-    offered = purchases(orders).where(F.col("order_date").isNotNull()).select(
-        "customer",
-        "order_date",
-        F.explode(
-            F.sequence(month_index("order_date"), month_index("order_date") + ACTIVE_MONTHS)
-        ).alias("target"),
-    )
+    offered = daily_customer_sketches(orders, lg_size).select(
+        "*", F.explode(F.sequence(month_index("order_date"), month_index("order_date") + ACTIVE_MONTHS)).alias("target"))
     counts = (
         offered.join(windows, "target", "inner")
         .where((F.col("order_date") > F.col("s")) & (F.col("order_date") <= F.col("e")))
         .groupBy(F.col("target").alias("m"))
-        .agg(F.approx_count_distinct("customer", rsd).alias("n"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
     )
     return months.join(counts, "m", "left").select(
         "year_month", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("active_customers")

@@ -4,9 +4,8 @@ A territory, region or the whole bridge is credited with the sales of every
 employee who covers it. Revenue is first summed per employee (map-side partial
 aggregation leaves one row per employee and task), then joined to the small
 set of distinct (group, employee) pairs, so a line is never multiplied by the
-number of territories its employee covers. Distinct order counts join the
-distinct (employee, order) pairs instead, which keeps them exact even if one
-order id were booked under several employees.
+number of territories its employee covers. Distinct orders are credited in the same
+way (``credit``), exactly even if one order id is booked under several employees.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.keys import loose_in, loose_key
+from orderscope.operators.credit import credited
 
 _GROUP_KEYS = ("level", "region_id", "territory_id")
 
@@ -71,27 +71,20 @@ def revenue_by_territory(orders: DataFrame, territories: DataFrame, bridge: Data
     """Net revenue credited to each territory, region and the whole bridge; each
     employee's whole revenue counts once per group; null when nothing is credited."""
     per_employee = orders.groupBy("employee_id").agg(F.sum("net_sales").alias("net_revenue"))
-    credited = (
+    revenue = (
         _group_employees(territories, bridge)
         .join(per_employee, "employee_id", "inner")
         .groupBy(*_GROUP_KEYS)
         .agg(F.sum("net_revenue").alias("net_revenue"))
     )
-    return _attach(_groups(territories), credited, "net_revenue", None)
+    return _attach(_groups(territories), revenue, "net_revenue", None)
 
 
 def orders_by_territory(orders: DataFrame, territories: DataFrame, bridge: DataFrame) -> DataFrame:
     """Distinct orders credited to each territory, region and the whole bridge;
-    0 when nothing is credited. The distinct count is planned as an aggregate
-    keyed by (group, order), so a group holding most orders is spread over
-    many tasks."""
-    credited = (
-        _group_employees(territories, bridge)
-        .join(orders.select("employee_id", "order_id"), "employee_id", "inner")
-        .groupBy(*_GROUP_KEYS)
-        .agg(F.count_distinct("order_id").alias("orders"))
-    )
-    return _attach(_groups(territories), credited, "orders", 0).withColumn("orders", F.col("orders").cast("long"))
+    0 when nothing is credited."""
+    counts = credited(orders, _group_employees(territories, bridge), _GROUP_KEYS).select(*_GROUP_KEYS, "orders")
+    return _attach(_groups(territories), counts, "orders", 0).withColumn("orders", F.col("orders").cast("long"))
 
 
 def territory_performance(orders: DataFrame, territories: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -103,14 +96,14 @@ def territory_performance(orders: DataFrame, territories: DataFrame, bridge: Dat
     )
     shown = described.groupBy("_k").agg(F.min("territory_description").alias("territory_description"))
     covers = bridge.join(described.select("territory_id", "_k"), "territory_id", "inner").select("_k", "employee_id").distinct()
-    per_employee_order = orders.groupBy("employee_id", "order_id").agg(F.sum("net_sales").alias("net_sales"))
-    return (
-        covers.join(per_employee_order, "employee_id", "inner")
-        .groupBy("_k")
-        .agg(F.sum("net_sales").alias("net_revenue"), F.count_distinct("order_id").alias("orders"))
-        .join(shown, "_k", "inner")
-        .select("territory_description", "net_revenue", "orders")
-    )
+    return credited(orders, covers, ["_k"]).join(shown, "_k").select("territory_description", "net_revenue", "orders")
+
+
+def revenue_by_territory_description(orders: DataFrame, territories: DataFrame, bridge: DataFrame, regions: Iterable[str | None]) -> DataFrame:
+    """Net revenue per description of the territories in ``regions``, each line once per
+    description. An employee counts only for those of their territories that are chosen."""
+    chosen = territories.where(loose_in(F.col("region_description"), regions))
+    return territory_performance(orders, chosen, bridge).select("territory_description", "net_revenue")
 
 
 def slice_territory(

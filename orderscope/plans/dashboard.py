@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderscope.functions.keys import loose_in
 from orderscope.operators import lifecycle as lc
 from orderscope.operators import measures as m
 from orderscope.operators import slicing as sl
@@ -21,6 +22,7 @@ from orderscope.sources.interim import stored
 # quarter and a month of the year before it; the third quarter of the last year.
 DEFAULT_CALENDAR_NODES = ((2024,), (2023, 4), (2023, 3, "August"))
 DEFAULT_DATE_RANGE = ("2024-07-01", "2024-09-30")
+DEFAULT_SALES_REGIONS = ("Coastal", "Lakes")
 # A selection that cuts its first and last month, for customers without a region or from one
 # state, and two product categories.
 DEFAULT_TREND_RANGE = ("2023-03-15", "2024-10-10")
@@ -181,6 +183,23 @@ def date_sliced_customer_card(
     return lc.date_sliced_customer_card(load_star(spark, source_dir).orders, lo, hi)
 
 
+def customer_card_by_slice(
+    spark: SparkSession, source_dir: str, categories: Iterable[str | None] = DEFAULT_CATEGORIES,
+    lo: str = DEFAULT_DATE_RANGE[0], hi: str = DEFAULT_DATE_RANGE[1],
+) -> DataFrame:
+    """The customer card for buyers of some categories under an order-date slicer."""
+    star = load_star(spark, source_dir)
+    products = star.dim_product.where(loose_in(F.col("category_name"), categories)).select("product_id")
+    chosen = star.order_details_clean.join(products, "product_id", "left_semi").select("order_id")
+    return lc.date_sliced_customer_card(star.orders_clean.join(chosen, "order_id", "left_semi"), lo, hi, lc.as_of(star.orders))
+
+
+def revenue_by_territory_description(spark: SparkSession, source_dir: str, regions: Iterable[str | None] = DEFAULT_SALES_REGIONS) -> DataFrame:
+    """Revenue per territory name in some sales regions."""
+    star = load_star(spark, source_dir)
+    return tr.revenue_by_territory_description(star.orders, star.dim_territory, star.bridge, regions)
+
+
 def territory_sliced_sales(
     spark: SparkSession,
     source_dir: str,

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.operators import baskets, churn_model, outreach, rejects
+from orderscope.operators import backlog, baskets, churn_model, cohorts, cube, forecast, outreach, rejects, teams
 from orderscope.plans import load_star
 from orderscope.sources.layers import Layer
 from orderscope.sources.tables import read_sources
 
-QUARANTINE = "quarantine"
+QUARANTINE, MARTS = "quarantine", "marts"
 
 
 def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +41,32 @@ def rejected_order_lines(spark: SparkSession, source_dir: str, root: str | None
         "headers_without_id": rejects.headers_without_id(source["order_headers"]),
     })
     return stored["rejected_order_lines"]
+
+
+def sales_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stores sales totals for every combination of month, country, category and job title, so
+    that drill-downs and cross-filters need no order lines; returns the stored table."""
+    return Layer.at(spark, MARTS, root).create().write(cube.sales_cube(load_star(spark, source_dir)), "sales_cube")
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first month still buy later, and what they brought in."""
+    return cohorts.cohort_retention(load_star(spark, source_dir).orders)
+
+
+def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's own sales and those of everyone below them."""
+    star = load_star(spark, source_dir)
+    return teams.manager_team_revenue(star.orders, star["employees"])
+
+
+def overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders past their due date that have not shipped, with whom to call."""
+    star = load_star(spark, source_dir)
+    return backlog.overdue_orders(star.orders_clean, star.order_details_clean, star["customers"])
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category expected in the next three months, and how the last three were met."""
+    star = load_star(spark, source_dir)
+    return forecast.revenue_forecast(star.sales_line, star.dim_product)

@@ -42,6 +42,11 @@ def tiny() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def middle() -> str:
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")

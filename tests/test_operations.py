@@ -10,11 +10,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.operators import baskets, churn_model, outreach, rejects
+from orderscope.operators import baskets, churn_model, cohorts, forecast, outreach, rejects, teams
+from orderscope.operators import operations_sql as sql
 from orderscope.operators.baskets_sql import PRODUCT_BUNDLES
 from orderscope.operators.outreach_sql import AT_RISK_OUTREACH
 from orderscope.operators.star import Star
-from orderscope.plans import load_star, operations
+from orderscope.plans import dashboard, load_star, operations
 from orderscope.sources.layers import Layer
 from tests import fixtures
 from tests.compare import assert_same
@@ -24,7 +25,17 @@ def _quarantine(spark, source_dir):
     return operations.rejected_order_lines(spark, source_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
+def _cube(spark, source_dir):
+    return operations.sales_cube(spark, source_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
 CASES = [
+    (_cube, sql.SALES_CUBE, "sales_cube"),
+    (operations.cohort_retention, sql.COHORT_RETENTION, "cohort_retention"),
+    (operations.manager_team_revenue, sql.MANAGER_TEAM_REVENUE, "manager_team_revenue"),
+    (operations.overdue_orders, sql.OVERDUE_ORDERS, "overdue_orders"),
+    (dashboard.customer_card_by_slice, sql.CUSTOMER_CARD_BY_SLICE, "customer_card_by_slice"),
+    (dashboard.revenue_by_territory_description, sql.REVENUE_BY_TERRITORY_DESCRIPTION, "revenue_by_territory_description"),
     (operations.product_bundles, PRODUCT_BUNDLES, "product_bundles"),
     (operations.at_risk_outreach, AT_RISK_OUTREACH, "at_risk_outreach"),
     (_quarantine, rejects.REJECTED_ORDER_LINES, "rejected_order_lines"),
@@ -110,3 +121,46 @@ def test_churn_model_without_anything_to_learn(spark):
     orders = purchases(spark, 5)
     assert churn_model.churn_risk(orders.limit(0)).collect() == []
     assert [r[1] for r in churn_model.churn_risk(orders.where("customer_id = 'c1'").orderBy("order_date").limit(1)).collect()] == []
+
+
+def test_teams_by_hand(spark, star):
+    # 1 and 2 report to each other, 3 to 2, 4 to nobody known. Order 5 is booked under 1 and, re-sent, under 2.
+    staff = spark.createDataFrame([(1, "Ana", "Lima", 2), (2, "Rui", "Costa", 1), (3, None, "Lima", 2), (4, "Eva", "Reis", 99)], "employee_id long, first_name string, last_name string, reports_to long")
+    again = star.orders.unionByName(star.orders.where("order_id = 5").withColumn("employee_id", F.lit(2).cast("long")))
+    found = {r["employee_id"]: tuple(r)[3:] for r in teams.manager_team_revenue(again, staff).collect()}
+    assert found == {1: (3, 180.0, 370.0, 7), 2: (3, 150.0, 370.0, 7), 3: (1, 40.0, 40.0, 1), 4: (1, 0.0, 0.0, 0)}
+
+
+def test_cohorts_by_hand(spark, star):
+    found = {(r[0], r[1]): tuple(r)[2:] for r in cohorts.cohort_retention(star.orders).collect()}
+    # A bought in May 2023 and came back in May and June 2024.
+    assert found["2023-05", 0] == (1, 1, 1.0, 100.0) and found["2023-05", 11] == (1, 0, 0.0, 100.0)
+    assert found["2023-05", 12] == (1, 1, 1.0, 160.0) and found["2024-05", 1] == (1, 0, 0.0, 40.0)
+    assert len(found) == 14 + 9 + 7 + 4 + 2
+
+
+def test_forecast_follows_a_trend(spark):
+    # Made-up sales that grow by 10 a day each month; a second category has a third of them.
+    start, rows = dt.date(2023, 1, 1), []
+    for i in range(731):
+        day = start + dt.timedelta(i)
+        rows += [(p, day, share * (100.0 + 10 * (day.year * 12 + day.month - 24277))) for p, share in ((1, 2.0), (2, 1.0))]
+    lines = spark.createDataFrame(rows, "product_id long, order_date date, net_sales double")
+    products = spark.createDataFrame([(1, "Tea")], "product_id long, category_name string")
+    found = {(r[0], r[1]): (r[2], r[3]) for r in forecast.revenue_forecast(lines, products).collect()}
+    assert len(found) == 12 and found["Tea", "2025-03"][0] is None
+    assert found["Tea", "2025-03"][1] == pytest.approx(2 * 31 * (100 + 260), rel=0.01)
+    assert all(f == pytest.approx(r, rel=0.01) for r, f in found.values() if r is not None)
+    assert forecast.revenue_forecast(lines.limit(0), products).collect() == []
+
+
+def test_forecast_beats_the_last_month_and_learns_only_from_the_past(spark, middle):
+    star = load_star(spark, middle)
+    rows = forecast.revenue_forecast(star.sales_line, star.dim_product).where("net_revenue is not null").collect()
+    months = sorted({r["year_month"] for r in rows})
+    before = star.sales_line.where(F.col("order_date") < f"{months[0]}-01")
+    last = {r[0]: r[1] for r in before.join(star.dim_product, "product_id", "left").where(F.date_format(F.add_months("order_date", 1), "yyyy-MM") == months[0])
+            .groupBy("category_name").agg(F.sum("net_sales")).collect()}
+    assert sum(abs(r["forecast"] - r["net_revenue"]) for r in rows) < sum(abs(last.get(r["category_name"], 0) - r["net_revenue"]) for r in rows)
+    ahead = {(r[0], r[1]): r["forecast"] for r in forecast.revenue_forecast(before, star.dim_product).where("net_revenue is null").collect()}
+    assert all(ahead[r["category_name"], r["year_month"]] == pytest.approx(r["forecast"]) for r in rows)
