@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm import (bpe, html_text, importance, lexical_search, mixing, near_duplicates, quality, repeated_text, shared, token_counts,
-                            top_k, toxicity, warc)
+from orderscope.llm import (bpe, html_text, importance, lexical_search, mixing, near_duplicates, passages, quality, repeated_text, shared,
+                            token_counts, top_k, toxicity, warc)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -81,6 +81,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier documents that each document nearly repeats a passage of, and how many of its
+    words lie in such passages."""
+    return passages.with_near_passages(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "passages.*")
+
+
 def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Five in a hundred documents, drawn by their likeness to the benchmark texts, among
     the weights and scores of all documents."""
