@@ -29,13 +29,16 @@ def _cube(spark, source_dir):
     return operations.sales_cube(spark, source_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
-CASES = [
-    (_cube, sql.SALES_CUBE, "sales_cube"),
+TEAM_CASES = [
     (operations.cohort_retention, sql.COHORT_RETENTION, "cohort_retention"),
     (operations.manager_team_revenue, sql.MANAGER_TEAM_REVENUE, "manager_team_revenue"),
     (operations.overdue_orders, sql.OVERDUE_ORDERS, "overdue_orders"),
     (dashboard.customer_card_by_slice, sql.CUSTOMER_CARD_BY_SLICE, "customer_card_by_slice"),
     (dashboard.revenue_by_territory_description, sql.REVENUE_BY_TERRITORY_DESCRIPTION, "revenue_by_territory_description"),
+]
+CASES = [
+    *TEAM_CASES,
+    (_cube, sql.SALES_CUBE, "sales_cube"),
     (operations.product_bundles, PRODUCT_BUNDLES, "product_bundles"),
     (operations.at_risk_outreach, AT_RISK_OUTREACH, "at_risk_outreach"),
     (_quarantine, rejects.REJECTED_ORDER_LINES, "rejected_order_lines"),
