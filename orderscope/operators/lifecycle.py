@@ -147,17 +147,6 @@ def customer_card(orders: DataFrame, asof: Column | None = None) -> DataFrame:
     return customer_profile(orders, anchor).agg(*_card_columns())
 
 
-def active_customers(orders: DataFrame) -> Column:
-    """Customers active in the six months ending at asof, as a scalar."""
-    rows = purchases(orders).select("customer", "order_date", as_of(orders).alias("asof"))
-    asof = F.col("asof")
-    return (
-        rows.where((F.col("order_date") > active_since(asof)) & (F.col("order_date") <= asof))
-        .agg(F.count_distinct("customer"))
-        .scalar()
-    )
-
-
 def customer_metric_selector(orders: DataFrame, metrics: Sequence[str] = CUSTOMER_METRICS) -> DataFrame:
     """Chosen customer-card values with their fixed positions (active 1, at
     risk 2, new 3)."""

@@ -2,13 +2,12 @@
 layer tables (raw, cleaned, star) with full-overwrite semantics."""
 
 from orderscope.sources.layers import Layer, default_root
-from orderscope.sources.raw import as_text, with_lineage
+from orderscope.sources.raw import with_lineage
 from orderscope.sources.tables import SOURCE_TABLES, read_csv_sources, read_sources
 
 __all__ = [
     "SOURCE_TABLES",
     "Layer",
-    "as_text",
     "default_root",
     "read_csv_sources",
     "read_sources",
