@@ -1,7 +1,7 @@
 """Independent SQL (DuckDB dialect) for the jobs of sales and logistics teams, written as
 the plain definitions: recursive teams, correlated counts and a cube over single lines."""
 
-from orderscope.operators.star_sql import STAR_CTES
+from orderscope.operators.star_sql import FACT_SALES, STAR_CTES
 
 COHORT_RETENTION = STAR_CTES + """, b AS (
   SELECT lower(rtrim(customer_id, ' ')) AS c, date_trunc('month', order_date) AS m, net_sales FROM sales_line
@@ -78,3 +78,5 @@ REVENUE_BY_TERRITORY_DESCRIPTION = STAR_CTES + """, t AS (
   WHERE lower(rtrim(region_description, ' ')) IN ('coastal', 'lakes')
 )
 SELECT territory_description, sum(net_sales) AS net_revenue FROM t JOIN sales_line USING (employee_id) GROUP BY ALL"""
+
+DATE_SLICED_FACT = f"SELECT * FROM ({FACT_SALES}) WHERE order_date BETWEEN '2024-07-01' AND '2024-09-30'"

@@ -4,9 +4,12 @@ likely they are to leave, products that sell together, and lines that were rejec
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderscope.operators import backlog, baskets, churn_model, cohorts, cube, forecast, outreach, rejects, teams
+from orderscope.operators.star import Star
 from orderscope.plans import load_star
+from orderscope.plans.dashboard import DEFAULT_DATE_RANGE
 from orderscope.sources.layers import Layer
 from orderscope.sources.tables import read_sources
 
@@ -70,3 +73,22 @@ def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per category expected in the next three months, and how the last three were met."""
     star = load_star(spark, source_dir)
     return forecast.revenue_forecast(star.sales_line, star.dim_product)
+
+
+def publish_sales_by_month(star: Star, layer: Layer) -> DataFrame:
+    """Stores the sales fact with a folder per ``order_month``, the month's first day, and returns
+    it. Rows are gathered by month before writing; large months are split over several files."""
+    fact = star.lines.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+    return layer.create().write(fact, "sales_by_month", partition_by=["order_month"])
+
+
+def sales_between(sales_by_month: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Sales lines ordered from ``lo`` to ``hi``, reading only the months of these dates."""
+    first, last = (F.lit(d).cast("date") for d in (lo, hi))
+    months = F.col("order_month").between(F.trunc(first, "month"), last)
+    return sales_by_month.where(months & F.col("order_date").between(first, last)).drop("order_month")
+
+
+def date_sliced_fact(spark: SparkSession, source_dir: str, lo: str = DEFAULT_DATE_RANGE[0], hi: str = DEFAULT_DATE_RANGE[1], root: str | None = None) -> DataFrame:
+    """Publishes the sales fact by month and returns its lines between two dates."""
+    return sales_between(publish_sales_by_month(load_star(spark, source_dir), Layer.at(spark, MARTS, root)), lo, hi)

@@ -126,6 +126,20 @@ def test_churn_model_without_anything_to_learn(spark):
     assert [r[1] for r in churn_model.churn_risk(orders.where("customer_id = 'c1'").orderBy("order_date").limit(1)).collect()] == []
 
 
+@pytest.mark.parametrize("dataset", ["tiny", "odd"])
+def test_a_date_slice_reads_only_its_months(spark, duck_cache, request, dataset):
+    source_dir = request.getfixturevalue(dataset)
+    stored = operations.publish_sales_by_month(load_star(spark, source_dir), Layer.at(spark, operations.MARTS, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    sliced = operations.sales_between(stored, "2024-07-01", "2024-09-30")
+    assert_same(sliced, duck_cache(source_dir).sql(sql.DATE_SLICED_FACT))
+    assert stored.count() == load_star(spark, source_dir).lines.count()
+    months = stored.select("order_month").distinct().count()
+    scan = next(line for line in sliced._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    assert months > 12 and "order_month" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    files = stored.where("order_month between '2024-07-01' and '2024-09-30'").select("_metadata.file_path").distinct().count()
+    assert sliced.select("order_id").where("order_id is not null").count() > 0 and files < stored.select("_metadata.file_path").distinct().count() / 4
+
+
 def test_teams_by_hand(spark, star):
     # 1 and 2 report to each other, 3 to 2, 4 to nobody known. Order 5 is booked under 1 and, re-sent, under 2.
     staff = spark.createDataFrame([(1, "Ana", "Lima", 2), (2, "Rui", "Costa", 1), (3, None, "Lima", 2), (4, "Eva", "Reis", 99)], "employee_id long, first_name string, last_name string, reports_to long")
