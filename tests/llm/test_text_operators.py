@@ -56,6 +56,18 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == {i: (len(s), parent[i]) for i, s in sets.items()}
 
 
+def test_few_candidates_are_compared_once(spark, monkeypatch):
+    calls, verified = [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda *a: calls.append(1) or verified(*a))
+    near = prose(21, 120).split()
+    near[60] = "changed"
+    # Made-up rows: keys 1 and 3 come twice, key 3 with two texts.
+    rows = [(1, prose(21, 120)), (1, prose(21, 120)), (2, " ".join(near)), (3, prose(22, 90)), (3, prose(23, 90)), (4, prose(22, 90) + " end")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (4, 3)]
+    assert len(calls) == 1
+
+
 def test_prefix_tree_finds_the_similar_sets():
     r = np.random.default_rng(1)
     one = np.unique(r.integers(0, 900, 300).astype(np.uint64))
