@@ -68,9 +68,10 @@ class SalesStore:
         return F.floor(F.col("order_id") / self.part_orders)
 
     def _write(self, df: DataFrame, name: str, write: str) -> list[int]:
-        """Stores rows by part and returns the parts that have any."""
+        """Stores rows by part and returns the parts that have any. Large parts are split over
+        several tasks and files."""
         folder = f"{self.path}/{name}/{write}"
-        df.repartition("part").write.partitionBy("part").parquet(folder)
+        df.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         schema = _HEADER if name == HEADERS else _LINE
         return [r["part"] for r in self.spark.read.schema(schema).parquet(folder).select("part").distinct().collect()]
 

@@ -73,6 +73,17 @@ def test_only_parts_with_delivered_orders_are_rewritten(spark, tables):
     assert store.log()[-1]["touched"] == [1]
 
 
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    headers = spark.range(20_000).selectExpr("cast(id as string) order_id", *[f"'2024-01-01' {c}" if c.endswith("date") else f"uuid() {c}" for c in fixtures.HEADER_COLUMNS if c != "order_id"])
+    store = SalesStore(spark, str(tmp_path / "store"), part_orders=1_000_000)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64KB")
+    try:
+        store.merge("all", headers, fixtures.tables(spark)["order_details"].limit(0))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "store" / "headers").glob("*/part=0/*.parquet"))) > 1
+
+
 def test_a_stopped_delivery_changes_nothing_and_can_be_repeated(spark, tables, at_once, monkeypatch):
     headers, lines = tables
     store = new_store(spark)
