@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.dates import year_month
@@ -178,35 +178,60 @@ def metric_by_country(orders: DataFrame, customers: DataFrame, metric: str = "ne
     return out.select("level", "country", "company_name", F.lit(metric).alias("metric"), "value")
 
 
-def _category_levels(lines: DataFrame, products: DataFrame, aggs: Sequence[Column]) -> DataFrame:
-    rows = lines.join(products.select("product_id", "category_name", "product_name"), "product_id", "left")
+def _product_groups(products: DataFrame) -> DataFrame:
+    """``products`` with numbers for their category ``c`` and product name ``p``, equal where the
+    names are (ignoring case and trailing spaces) and null for missing names."""
+    category, name = loose_key("category_name"), loose_key("product_name")
+    first = F.min("product_id")
+    return products.select(
+        "product_id", "category_name", "product_name",
+        F.when(category.isNotNull(), first.over(Window.partitionBy(category))).alias("c"),
+        F.when(name.isNotNull(), first.over(Window.partitionBy(category, name))).alias("p"),
+    )
+
+
+def _category_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, average order value and net revenue per category and per product.
+
+    Each order's lines are put in order of category and product, and the first of
+    each counts the order. Counts then add up per product, so that no task holds
+    a set of orders, and only products are left to be grouped by name."""
+    groups = _product_groups(products)
+    rows = lines.select("order_id", "product_id", "net_sales").join(groups.select("product_id", "c", "p"), "product_id", "left")
+    in_category = Window.partitionBy("order_id", "c").orderBy("p")
+    place = F.row_number().over(in_category)
+    other = ~F.lag("p").over(in_category).eqNullSafe(F.col("p"))
+    counted = rows.where("order_id is not null").select("product_id", "c", "p", "net_sales", (place == 1).cast("long").alias("in_category"),
+                                                        ((place == 1) | other).cast("long").alias("in_product"))
+    without_order = rows.where("order_id is null").select("product_id", "c", "p", "net_sales", F.lit(0), F.lit(0))
+    sums = [F.sum(c).alias(c) for c in ("net_sales", "in_category", "in_product")]
+    per_product = counted.union(without_order).groupBy("product_id", "c", "p").agg(*sums)
+    names = groups.groupBy("product_id", "c", "p").agg(F.min("category_name").alias("category_name"), F.min("product_name").alias("product_name"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("product_id", "c", "p")]
+    named = per_product.alias("s").join(names.alias("n"), same, "left").select("category_name", "product_name", "net_sales", "in_category", "in_product")
     keys = {"category_name": loose_key("category_name"), "product_name": loose_key("product_name")}
     shown = {"category_name": F.col("category_name"), "product_name": F.col("product_name")}
-    return _drill(
-        rows, [("category", ["category_name"]), ("product", ["category_name", "product_name"])], shown, keys, aggs
-    )
+    out = _drill(named, [("category", ["category_name"]), ("product", ["category_name", "product_name"])], shown, keys, sums)
+    orders = F.when(F.col("level") == "category", F.col("in_category")).otherwise(F.col("in_product"))
+    return out.select("level", "category_name", "product_name", orders.alias("orders"),
+                      _ratio(F.col("net_sales"), orders).alias("avg_order_value"), F.col("net_sales").alias("net_revenue"))
 
 
 def metric_by_category(lines: DataFrame, products: DataFrame, metric: str = "net_revenue") -> DataFrame:
     """The chosen sales metric by product category, drilling to product name."""
-    out = _category_levels(lines, products, [sales_metric(metric).alias("value")])
-    return out.select("level", "category_name", "product_name", F.lit(metric).alias("metric"), "value")
+    sales_metric(metric)
+    return _category_levels(lines, products).select("level", "category_name", "product_name", F.lit(metric).alias("metric"),
+                                                    F.col(metric).cast("double").alias("value"))
 
 
 def aov_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue over the orders containing the group, by category and product."""
-    out = _category_levels(lines, products, [avg_order_value().alias("avg_order_value")])
-    return out.select("level", "category_name", "product_name", "avg_order_value")
+    return _category_levels(lines, products).select("level", "category_name", "product_name", "avg_order_value")
 
 
 def product_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, average order value and net revenue per category and per product."""
-    out = _category_levels(
-        lines,
-        products,
-        [order_count().alias("orders"), avg_order_value().alias("avg_order_value"), net_revenue().alias("net_revenue")],
-    )
-    return out.select("level", "category_name", "product_name", "orders", "avg_order_value", "net_revenue")
+    return _category_levels(lines, products)
 
 
 def sales_metric_selector(orders: DataFrame, metrics: Sequence[str] = ("net_revenue",)) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.operators import baskets, churn_model, cohorts, forecast, outreach, rejects, teams
+from orderscope.operators import baskets, churn_model, cohorts, forecast, measures, outreach, rejects, teams
 from orderscope.operators import operations_sql as sql
 from orderscope.operators.baskets_sql import PRODUCT_BUNDLES
 from orderscope.operators.outreach_sql import AT_RISK_OUTREACH
@@ -63,6 +63,16 @@ def test_bundles_by_hand(spark, star):
     assert [tuple(r) for r in baskets.product_bundles(star.orders_clean, doubled).collect()] == [(1, 2, 1, 4, 4, 7 / 16)]
 
 
+def test_category_levels_hold_no_sets_of_orders(spark):
+    lines = spark.createDataFrame([(1, 1, 5.0), (1, 2, 7.0), (1, 3, 1.0), (1, 9, 2.0), (2, 2, 4.0), (2, 2, 4.0), (None, 1, 3.0)], "order_id long, product_id long, net_sales double")
+    products = spark.createDataFrame([(1, "Tea", "Green"), (2, "tea ", "Black"), (3, None, "Cup")], "product_id long, category_name string, product_name string")
+    mix = measures.product_mix(lines, products)
+    assert "distinct order_id" not in mix._jdf.queryExecution().toString()
+    found = {(r["level"], (r["category_name"] or "").strip().lower(), r["product_name"]): (r["orders"], r["net_revenue"]) for r in mix.collect()}
+    assert found == {("category", "tea", None): (2, 23.0), ("category", "", None): (1, 3.0), ("product", "tea", "Green"): (1, 8.0),
+                     ("product", "tea", "Black"): (2, 15.0), ("product", "", "Cup"): (1, 1.0), ("product", "", None): (1, 2.0)}
+
+
 def test_outreach_by_hand(spark, star):
     customers = spark.createDataFrame([("b ", "B late", None, "2"), ("B", "B first", "Bo", "1")], "customer_id string, company_name string, contact_name string, phone string")
     found = {r["customer_id"]: tuple(r)[1:] for r in outreach.at_risk_outreach(star.orders, customers).collect()}
