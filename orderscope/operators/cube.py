@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.dates import year_month
@@ -24,35 +24,63 @@ def _one_spelling(table: DataFrame, column: str) -> DataFrame:
 
 def _order_categories(star: Star) -> DataFrame:
     """Sales per order, header and category, with the four dimensions. Lines are summed before
-    the headers join, so about one row per order and category crosses the shuffle."""
+    the headers join, so about one row per order and category crosses the shuffle.
+
+    ``first`` marks one row of each order; ``several`` the orders whose headers differ."""
     categories = _one_spelling(star.dim_product.select("product_id", "category_name"), "category_name")
     gross = F.col("unit_price") * F.col("quantity")
     sales = star.order_details_clean.join(categories, "product_id", "left").groupBy("order_id", "category_name") \
         .agg(F.sum(gross).alias("gross_sales"), F.sum(gross * (1 - F.col("discount"))).alias("net_sales"))
-    headers = star.orders_clean.select("order_id", "employee_id", year_month("order_date").alias("year_month"), loose_key("customer_id").alias("customer_key"))
+    header = ("employee_id", "year_month", "customer_key")
+    headers = star.orders_clean.select("order_id", "employee_id", year_month("order_date").alias("year_month"), loose_key("customer_id").alias("customer_key")) \
+        .groupBy("order_id", *header).agg(F.count("*").alias("copies"))
+    order = Window.partitionBy("order_id")
+    rows = sales.join(headers, "order_id").select(
+        "order_id", "category_name", *header, *[(F.col(c) * F.col("copies")).alias(c) for c in ("gross_sales", "net_sales")],
+        (F.row_number().over(order.orderBy("category_name")) == 1).alias("first"),
+        (F.min(F.struct(*header)).over(order) != F.max(F.struct(*header)).over(order)).alias("several"))
     titles = _one_spelling(star.dim_employee.select("employee_id", F.col("title").alias("employee_title")), "employee_title")
     countries = _one_spelling(customer_lookup(star.dim_customer).select("customer_key", "country"), "country")
-    return sales.join(headers, "order_id").join(titles, "employee_id", "left").join(countries, "customer_key", "left") \
-        .select(*DIMENSIONS, "order_id", "customer_key", "gross_sales", "net_sales")
+    return rows.join(titles, "employee_id", "left").join(countries, "customer_key", "left") \
+        .select(*DIMENSIONS, "order_id", "customer_key", "gross_sales", "net_sales", "first", "several")
+
+
+def _buyers(rows: DataFrame) -> DataFrame:
+    """Distinct customers per combination. All rows of a customer meet in one task, which keeps
+    each combination of theirs once; after that, customers are only counted. A customer has one
+    country, so totals over countries need no combinations of their own."""
+    own = rows.where("customer_key is not null").select(*DIMENSIONS, "customer_key").distinct().repartition("customer_key")
+    bit = {d: 1 << (len(DIMENSIONS) - 1 - i) for i, d in enumerate(DIMENSIONS)}
+    others = [d for d in DIMENSIONS if d != "country"]
+    subsets = F.array(*[F.struct(F.lit(level).alias("level"), *[F.when(F.lit(not level & bit[d]), F.col(d)).alias(d) for d in others])
+                        for level in range(1 << len(DIMENSIONS)) if not level & bit["country"]])
+    once = own.select("customer_key", "country", F.explode(subsets).alias("s")).select("customer_key", "country", "s.*").distinct()
+    both = F.array(F.struct("level", "country"), F.struct((F.col("level") + bit["country"]).alias("level"), F.lit(None).cast("string").alias("country")))
+    return once.select(*others, F.explode(both).alias("c")).groupBy("c.level", "c.country", *others).agg(F.count("*").alias("customers"))
 
 
 def sales_cube(star: Star) -> DataFrame:
     """Revenue, distinct orders and distinct customers for each of the 16 subsets of
     ``DIMENSIONS``, named in ``grouped_by``; dimensions outside the subset are null.
 
-    Counts are exact at every level, never added up from finer ones. Orders and customers are
-    made distinct per combination first and counted in cubes of their own, since one cube over
-    both would copy every row three times more.
+    Counts are exact at every level, never added up from finer ones. An order with one header
+    has one row per category: where categories are told apart its rows count, elsewhere its
+    first row does. Only orders whose headers differ have to be made distinct.
     """
     rows = stored(_order_categories(star))
     level = F.grouping_id().alias("level")
-    orders = rows.cube(*DIMENSIONS).agg(level, F.sum("gross_sales").alias("gross_revenue"), F.sum("net_sales").alias("net_revenue"),
-                                        F.count_distinct("order_id").alias("orders"))
-    buyers = rows.where("customer_key is not null").select(*DIMENSIONS, "customer_key").distinct() \
-        .cube(*DIMENSIONS).agg(level, F.count_distinct("customer_key").alias("customers"))
-    same = reduce(lambda a, b: a & b, (F.col(f"o.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*DIMENSIONS, "level")))
+    one = ~F.col("several")
+    totals = rows.cube(*DIMENSIONS).agg(level, F.sum("gross_sales").alias("gross_revenue"), F.sum("net_sales").alias("net_revenue"),
+                                        F.count_if(one).alias("by_category"), F.count_if(one & F.col("first")).alias("by_order"))
+    others = rows.where("several").cube(*DIMENSIONS).agg(level, F.count_distinct("order_id").alias("more"))
+
+    def same(other: str) -> Column:
+        return reduce(lambda a, b: a & b, (F.col(f"o.{c}").eqNullSafe(F.col(f"{other}.{c}")) for c in (*DIMENSIONS, "level")))
+
     # grouping_id sets a bit for each dimension that is not in the subset.
-    names = [F.when(F.col("o.level").bitwiseAND(1 << (len(DIMENSIONS) - 1 - i)) == 0, F.lit(d)) for i, d in enumerate(DIMENSIONS)]
-    return orders.alias("o").join(buyers.alias("b"), same, "left").select(
-        F.concat_ws(",", *names).alias("grouped_by"), *[f"o.{d}" for d in DIMENSIONS], "gross_revenue", "net_revenue", "orders",
-        (F.col("net_revenue") / F.col("orders")).alias("avg_order_value"), F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
+    inside = [F.col("o.level").bitwiseAND(1 << (len(DIMENSIONS) - 1 - i)) == 0 for i in range(len(DIMENSIONS))]
+    names = [F.when(i, F.lit(d)) for i, d in zip(inside, DIMENSIONS)]
+    orders = F.when(inside[DIMENSIONS.index("category_name")], F.col("by_category")).otherwise(F.col("by_order")) + F.coalesce("more", F.lit(0))
+    return totals.alias("o").join(others.alias("m"), same("m"), "left").join(_buyers(rows).alias("b"), same("b"), "left").select(
+        F.concat_ws(",", *names).alias("grouped_by"), *[f"o.{d}" for d in DIMENSIONS], "gross_revenue", "net_revenue", orders.alias("orders"),
+        (F.col("net_revenue") / orders).alias("avg_order_value"), F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope.operators import baskets, churn_model, cohorts, forecast, measures, outreach, rejects, teams
+from orderscope.operators import baskets, churn_model, cohorts, cube, forecast, measures, outreach, rejects, teams
 from orderscope.operators import operations_sql as sql
 from orderscope.operators.baskets_sql import PRODUCT_BUNDLES
 from orderscope.operators.outreach_sql import AT_RISK_OUTREACH
@@ -63,6 +63,17 @@ def test_bundles_by_hand(spark, star):
     assert [tuple(r) for r in baskets.product_bundles(star.orders_clean, doubled).collect()] == [(1, 2, 1, 4, 4, 7 / 16)]
 
 
+def test_cube_counts_an_order_once_under_differing_headers(spark, tiny):
+    tables = dict(load_star(spark, tiny).sources) | fixtures.tables(spark)
+    headers = tables["order_headers"]
+    other = headers.where("order_id = 5").withColumn("employee_id", F.lit("2"))
+    rows = cube._order_categories(Star(tables | {"order_headers": headers.union(headers).union(other)}))
+    assert rows.count() == rows.select("order_id", "customer_key", "category_name", "employee_title").distinct().count()
+    once = cube.sales_cube(Star(tables)).where("grouped_by = ''").first()
+    more = cube.sales_cube(Star(tables | {"order_headers": headers.union(headers).union(other)})).where("grouped_by = ''").first()
+    assert (more["orders"], more["customers"]) == (once["orders"], once["customers"]) and more["net_revenue"] > 2 * once["net_revenue"]
+
+
 def test_category_levels_hold_no_sets_of_orders(spark):
     lines = spark.createDataFrame([(1, 1, 5.0), (1, 2, 7.0), (1, 3, 1.0), (1, 9, 2.0), (2, 2, 4.0), (2, 2, 4.0), (None, 1, 3.0)], "order_id long, product_id long, net_sales double")
     products = spark.createDataFrame([(1, "Tea", "Green"), (2, "tea ", "Black"), (3, None, "Cup")], "product_id long, category_name string, product_name string")
