@@ -88,6 +88,27 @@ def test_repeated_text_matches_brute_force(docs, texts):
     assert found == expected
 
 
+def test_repeated_passages_are_few_ranges(spark):
+    # Made-up texts: copies with other surroundings, changed letters and long runs of one letter.
+    r, rows = random.Random(9), []
+    shared = [prose(i, 40) for i in range(5)]
+    for i in range(120):
+        part = list(r.choice(shared)[r.randrange(90):])
+        for _ in range(i % 3):
+            part[r.randrange(len(part))] = "#"
+        rows.append((i, prose(i + 50, r.randrange(20)) + "".join(part) + r.choice(["", "ab" * r.randrange(80), prose(i, 9)])))
+    table = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    found = {x["id"]: x["spans"] for x in repeated_text.repeated_spans(table).collect()}
+    seen, n_strings = set(), 0
+    for i, text in rows:
+        own = [text[j:j + 50] for j in range(len(text) - 49)]
+        starts = [j for j, w in enumerate(own) if w in seen]
+        seen.update(own)
+        n_strings += len(starts)
+        assert {k for j in starts for k in range(j, j + 50)} == {k for s in found.get(i, []) for k in range(s["start"], s["end"])}
+    assert sum(map(len, found.values())) < n_strings / 5
+
+
 def test_cut_passages_leave_other_characters(spark):
     # Deliberately damaged text, made up for the test; the last letters share their first byte.
     passage = "".join(chr(97 + i * i % 23) for i in range(60))
