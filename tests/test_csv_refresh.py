@@ -8,7 +8,7 @@ import tempfile
 from orderscope.operators.star_sql import FACT_SALES
 from orderscope.plans import layers
 from orderscope.sources.layers import Layer
-from orderscope.sources.tables import SOURCE_TABLES, read_csv_source, write_csv_source
+from orderscope.sources.tables import SOURCE_TABLES, one_line, read_csv_source, write_csv_source
 from tests.compare import assert_same
 
 
@@ -27,6 +27,13 @@ def test_values_survive_the_round_trip(spark):
     assert [tuple(r) for r in read_csv_source(spark, folder, "things").orderBy("id").collect()] == [("1", None, "x"), ("2", "one\\ntwo\\nthree", None)]
 
 
+def test_line_breaks_are_replaced_without_patterns(spark):
+    values = ["a\r\r\nb", "\n\r", "\r\n\r\n", "\\n", "", "plain", None]
+    text = spark.createDataFrame([(v,) for v in values], "v string").select(one_line("v").alias("v"))
+    assert [r["v"] for r in text.collect()] == [r"a\n\nb", r"\n\n", r"\n\n", r"\n", "", "plain", None]
+    assert "regexp" not in text._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_empty_table_keeps_its_header(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_csv_source(spark.createDataFrame([], "a long, b string"), folder, "none")
