@@ -6,9 +6,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -109,6 +111,22 @@ def test_repeated_passages_are_few_ranges(spark):
     assert sum(map(len, found.values())) < n_strings / 5
 
 
+def test_strings_are_compared_in_bounded_memory():
+    # Made-up bytes: 400 names, each with two passages that share all but their first byte.
+    rows = np.random.default_rng(5).integers(0, 256, (400, 20_000), np.uint8)
+    texts = [start + row.tobytes() for row in rows for start in (b"a", b"b")]
+    n = len(texts)
+    batch = pa.RecordBatch.from_arrays([
+        pa.array(np.arange(n, dtype=np.int32) // 2), pa.array(np.arange(n)), pa.array(np.zeros(n, np.int32)), pa.array(np.full(n, 20_001, np.int32)),
+        pa.array(texts, pa.binary()), pa.array(np.zeros(n, bool))], names=["name", "id", "start", "end", "bytes", "gone"])
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeated_text._repeated_strings(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 300e6
+    assert sorted(map(tuple, (x.values() for x in found.to_pylist()))) == [(i, 1, 20_001) for i in range(1, n, 2)]
+
+
 def test_cut_passages_leave_other_characters(spark):
     # Deliberately damaged text, made up for the test; the last letters share their first byte.
     passage = "".join(chr(97 + i * i % 23) for i in range(60))
