@@ -195,17 +195,20 @@ def _category_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Each order's lines are put in order of category and product, and the first of
     each counts the order. Counts then add up per product, so that no task holds
-    a set of orders, and only products are left to be grouped by name."""
+    a set of orders, and only products are left to be grouped by name.
+
+    Lines are dealt out again first, so that no task sorts them while it still holds
+    what it sorted to join them. Lines without an order are spread over all tasks."""
     groups = _product_groups(products)
-    rows = lines.select("order_id", "product_id", "net_sales").join(groups.select("product_id", "c", "p"), "product_id", "left")
-    in_category = Window.partitionBy("order_id", "c").orderBy("p")
-    place = F.row_number().over(in_category)
+    dealt = lines.select("order_id", "product_id", "net_sales", F.coalesce("order_id", F.xxhash64("product_id", "net_sales")).alias("place")).repartition("place")
+    rows = dealt.join(groups.select("product_id", "c", "p"), "product_id", "left")
+    in_category, known = Window.partitionBy("place", "order_id", "c").orderBy("p"), F.col("order_id").isNotNull()
+    first = F.row_number().over(in_category) == 1
     other = ~F.lag("p").over(in_category).eqNullSafe(F.col("p"))
-    counted = rows.where("order_id is not null").select("product_id", "c", "p", "net_sales", (place == 1).cast("long").alias("in_category"),
-                                                        ((place == 1) | other).cast("long").alias("in_product"))
-    without_order = rows.where("order_id is null").select("product_id", "c", "p", "net_sales", F.lit(0), F.lit(0))
+    counted = rows.select("product_id", "c", "p", "net_sales", (known & first).cast("long").alias("in_category"),
+                          (known & (first | other)).cast("long").alias("in_product"))
     sums = [F.sum(c).alias(c) for c in ("net_sales", "in_category", "in_product")]
-    per_product = counted.union(without_order).groupBy("product_id", "c", "p").agg(*sums)
+    per_product = counted.groupBy("product_id", "c", "p").agg(*sums)
     names = groups.groupBy("product_id", "c", "p").agg(F.min("category_name").alias("category_name"), F.min("product_name").alias("product_name"))
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("product_id", "c", "p")]
     named = per_product.alias("s").join(names.alias("n"), same, "left").select("category_name", "product_name", "net_sales", "in_category", "in_product")

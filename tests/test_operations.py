@@ -84,6 +84,20 @@ def test_category_levels_hold_no_sets_of_orders(spark):
                      ("product", "tea", "Black"): (2, 15.0), ("product", "", "Cup"): (1, 1.0), ("product", "", None): (1, 2.0)}
 
 
+def test_orders_are_not_counted_while_lines_are_joined(spark, capsys):
+    # Made-up lines; those of the last product have no order.
+    lines = spark.range(40).selectExpr("if(id % 4 = 3, null, id div 8) as order_id", "id % 4 as product_id", "1D as net_sales")
+    headers = spark.range(5).withColumnRenamed("id", "order_id").hint("merge")
+    products = spark.range(4).selectExpr("id as product_id", "concat('c', id div 2) as category_name", "concat('p', id) as product_name")
+    mix = measures.product_mix(lines.join(headers, "order_id", "left"), products)
+    found = {(r["category_name"], r["product_name"]): (r["orders"], r["net_revenue"]) for r in mix.collect()}
+    assert found == {("c0", None): (5, 20), ("c1", None): (5, 20), ("c0", "p0"): (5, 10), ("c0", "p1"): (5, 10), ("c1", "p2"): (5, 10), ("c1", "p3"): (0, 10)}
+    mix.explain()
+    plan = capsys.readouterr().out
+    below = plan[plan.index("row_number()", plan.index("Window")):]
+    assert below.index("Exchange") < below.index("SortMergeJoin")
+
+
 def test_outreach_by_hand(spark, star):
     customers = spark.createDataFrame([("b ", "B late", None, "2"), ("B", "B first", "Bo", "1")], "customer_id string, company_name string, contact_name string, phone string")
     found = {r["customer_id"]: tuple(r)[1:] for r in outreach.at_risk_outreach(star.orders, customers).collect()}
