@@ -51,3 +51,15 @@ def test_near_passages_match_brute_force(spark):
     assert len(expected) > 30 and set(found) <= set(expected) and len(found) >= 0.9 * len(expected)
     assert all(o < i and o % 12 == i % 12 and 50 <= x["n_words"] <= expected[i] for i, x in found.items() for o in x["others"])
     assert p.with_near_passages(docs.limit(0)).count() == 0
+
+
+def test_a_passage_is_found_behind_many_that_share_only_a_part_of_it(spark):
+    # Made-up words: 20 documents hold one half of the passage each, only document 20 holds all of it.
+    r = random.Random(5)
+    passage = _words(r, 60)
+    texts = [_words(r, 60) + (passage[:32] if i % 2 else passage[28:]) + _words(r, 60) for i in range(20)]
+    changed = [*passage[:30], "changed", *passage[31:]]
+    texts += [_words(r, 60) + passage + _words(r, 60), _words(r, 60) + changed + _words(r, 60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {x["doc_id"]: x["passages"]["others"] for x in p.with_near_passages(docs).collect() if x["passages"]["others"]}
+    assert found == {21: [20]}
