sales_cube: mark customers' first rows instead of copying rows

Symptom: sales_cube spills to disk while it counts distinct customers.
Evidence: Each customer's row was copied for 8 subsets of the dimensions and the copies made distinct in one task's memory. With little memory per task (sf0.1, 4 shuffle partitions, memory fraction 0.05) all 29 MB of spill came from this step, whose largest task held 61 MB.
Fix: Sort a customer's rows in three orders and mark the first row of each combination; the marks are then added up. No row is copied.
Effect: at 1 GB of input CPU 1838 -> 1516 s, shuffle 5.38 -> 5.40 GB, spill 2.85 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 1713 -> 1108 MB; at 6 GB of input CPU 10226 -> 6967 s, shuffle 39.83 -> 39.68 GB, spill 21.29 -> 2.70 GB, read 6.86 -> 6.86 GB, longest task 62 -> 34 s, peak JVM execution memory of a task 1915 -> 1108 MB; with hot keys, at 1 GB of input CPU 1705 -> 1095 s, shuffle 4.43 -> 4.46 GB, spill 2.37 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 1344 -> 1041 MB.

@@ -46,17 +46,29 @@ def _order_categories(star: Star) -> DataFrame:
 
 
 def _buyers(rows: DataFrame) -> DataFrame:
-    """Distinct customers per combination. All rows of a customer meet in one task, which keeps
-    each combination of theirs once; after that, customers are only counted. A customer has one
-    country, so totals over countries need no combinations of their own."""
-    own = rows.where("customer_key is not null").select(*DIMENSIONS, "customer_key").distinct().repartition("customer_key")
-    bit = {d: 1 << (len(DIMENSIONS) - 1 - i) for i, d in enumerate(DIMENSIONS)}
+    """Distinct customers per combination. All rows of a customer meet in one task, which marks
+    the first one in each combination; after that, marks are only added up. A row is the first
+    where the row before it has another combination. Each subset of the dimensions begins one of
+    three sort orders, so no row is copied. A customer has one country, so it needs no order."""
+    own = rows.where("customer_key is not null").select(*DIMENSIONS, "customer_key").distinct()
     others = [d for d in DIMENSIONS if d != "country"]
-    subsets = F.array(*[F.struct(F.lit(level).alias("level"), *[F.when(F.lit(not level & bit[d]), F.col(d)).alias(d) for d in others])
-                        for level in range(1 << len(DIMENSIONS)) if not level & bit["country"]])
-    once = own.select("customer_key", "country", F.explode(subsets).alias("s")).select("customer_key", "country", "s.*").distinct()
-    both = F.array(F.struct("level", "country"), F.struct((F.col("level") + bit["country"]).alias("level"), F.lit(None).cast("string").alias("country")))
-    return once.select(*others, F.explode(both).alias("c")).groupBy("c.level", "c.country", *others).agg(F.count("*").alias("customers"))
+    bit = {d: 1 << (len(DIMENSIONS) - 1 - i) for i, d in enumerate(DIMENSIONS)}
+    marks = {}
+    for turn in range(len(others)):
+        order = others[turn:] + others[:turn]
+        new = {}
+        for n in range(len(order) + 1):
+            if (level := sum(bit[d] for d in order[n:])) not in marks:
+                marks[level] = f"new_{level}"
+                known = reduce(lambda a, b: a & b, (F.col(f"last_{d}").eqNullSafe(F.col(d)) for d in order[:n]), F.col("last_customer_key").isNotNull())
+                new[marks[level]] = ~known
+        by_customer = Window.partitionBy("customer_key").orderBy(*order)
+        last = {f"last_{c}": F.lag(c).over(by_customer) for c in ("customer_key", *order)}
+        own = own.withColumns(last).withColumns(new).drop(*last)
+    cells = own.groupBy(*DIMENSIONS).agg(*[F.count_if(m).alias(m) for m in marks.values()])
+    counts = cells.cube(*DIMENSIONS).agg(F.grouping_id().alias("level"), *[F.sum(m).alias(m) for m in marks.values()])
+    customers = F.coalesce(*[F.when(F.col("level").isin(level, level + bit["country"]), F.col(m)) for level, m in marks.items()])
+    return counts.select("level", *DIMENSIONS, customers.alias("customers"))
 
 
 def sales_cube(star: Star) -> DataFrame:

@@ -74,6 +74,20 @@ def test_cube_counts_an_order_once_under_differing_headers(spark, tiny):
     assert (more["orders"], more["customers"]) == (once["orders"], once["customers"]) and more["net_revenue"] > 2 * once["net_revenue"]
 
 
+def test_cube_counts_customers_without_copying_their_rows(spark):
+    # Made-up rows, some of them twice, without a customer or with unknown values.
+    months, categories, titles = ("2024-01", "2024-02", None), ("Tea", None), ("Manager", "Clerk")
+    rows = [(months[i % 3], f"C{i % 4 % 2}" if i % 4 else None, categories[i % 5 % 2], titles[i % 7 % 2], f"k{i % 4}" if i % 9 else None) for i in range(60)]
+    counts = cube._buyers(spark.createDataFrame(rows, [*cube.DIMENSIONS, "customer_key"]))
+    expected = {}
+    for level in range(16):
+        for *values, customer in rows:
+            if customer:
+                expected.setdefault((level, *[None if level & 8 >> i else v for i, v in enumerate(values)]), set()).add(customer)
+    assert {(r["level"], *[r[d] for d in cube.DIMENSIONS]): r["customers"] for r in counts.collect()} == {k: len(v) for k, v in expected.items()}
+    assert "Generate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_category_levels_hold_no_sets_of_orders(spark):
     lines = spark.createDataFrame([(1, 1, 5.0), (1, 2, 7.0), (1, 3, 1.0), (1, 9, 2.0), (2, 2, 4.0), (2, 2, 4.0), (None, 1, 3.0)], "order_id long, product_id long, net_sales double")
     products = spark.createDataFrame([(1, "Tea", "Green"), (2, "tea ", "Black"), (3, None, "Cup")], "product_id long, category_name string, product_name string")
